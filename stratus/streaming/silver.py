@@ -10,18 +10,32 @@ from pyspark.sql.streaming import StreamingQuery
 from stratus.operators.parse import parse_payload, require_keys, to_silver_columns
 
 
-def clean_stream(bronze: DataFrame, delay: str = "30 minutes", keys: Sequence[str] = ("event_id",)) -> DataFrame:
+def clean_stream(
+    bronze: DataFrame,
+    delay: str = "30 minutes",
+    keys: Sequence[str] = ("event_id",),
+    bounded_state: bool = False,
+) -> DataFrame:
     """Bronze stream -> Silver rows.
 
     Rows whose payload is not an object or lacks event_id, city or a valid
     observed_at never leave Bronze.  One watermark on observed_at, ``delay``
     behind the newest observation, serves all cities; rows at or behind it are
-    dropped.  ``dropDuplicatesWithinWatermark`` keeps the first row per
-    ``keys`` and evicts an id's state once the watermark has passed it, so
-    state stays bounded by the delay instead of growing with history.
+    dropped.  The first row per ``keys`` is kept.
+
+    By default an id is remembered for good, so no id is ever written twice,
+    even a malformed one that reappears days later; that state grows with the
+    number of ids (use the RocksDB state store at scale).  With
+    ``bounded_state`` the stream uses ``dropDuplicatesWithinWatermark``, which
+    forgets an id once the watermark has passed it: state stays bounded by
+    the delay, and the result is the same for every id that really is the
+    hash of its city and time.
     """
     parsed = require_keys(parse_payload(bronze))
-    return to_silver_columns(parsed).withWatermark("observed_at", delay).dropDuplicatesWithinWatermark(list(keys))
+    watermarked = to_silver_columns(parsed).withWatermark("observed_at", delay)
+    if bounded_state:
+        return watermarked.dropDuplicatesWithinWatermark(list(keys))
+    return watermarked.dropDuplicates(list(keys))
 
 
 def silver_stream_query(
@@ -31,10 +45,11 @@ def silver_stream_query(
     trigger: dict | None = None,
     delay: str = "30 minutes",
     name: str | None = None,
+    bounded_state: bool = False,
 ) -> StreamingQuery:
     """Start the cleaning stream, appending Silver files partitioned by observation_date."""
     writer = (
-        clean_stream(bronze, delay)
+        clean_stream(bronze, delay, bounded_state=bounded_state)
         .writeStream.format("parquet")
         .outputMode("append")
         .partitionBy("observation_date")
