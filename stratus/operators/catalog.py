@@ -9,6 +9,7 @@ import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 # Ship this module's helpers with the UDF itself, so executors need no copy of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -28,7 +29,7 @@ def _issue(text: str) -> str | None:
     return None
 
 
-@F.pandas_udf("struct<canonical:string,issue:string>")
+@F.pandas_udf(StructType([StructField("canonical", StringType()), StructField("issue", StringType())]))
 def _display_name_check(names: pd.Series) -> pd.DataFrame:
     # Unicode normalization has no Spark SQL function; this small helper runs
     # on Arrow batches inside each task.
