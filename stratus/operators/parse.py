@@ -83,14 +83,20 @@ def require_keys(parsed: DataFrame) -> DataFrame:
 def one_row_per_record(bronze: DataFrame) -> DataFrame:
     """Collapse records landed more than once (same topic, partition and offset).
 
-    The earliest landing wins.  ``min_by`` is a plain aggregate, so copies
+    The earliest landing wins; among copies landed at once, one that carries
+    a payload beats an empty one.  ``min_by`` is a plain aggregate, so copies
     are combined map-side before the shuffle and a record landed many times
     never piles up in one task.
     """
     others = [c for c in bronze.columns if c not in RECORD_KEY]
     if not others:
         return bronze.dropDuplicates(RECORD_KEY)
-    order = F.col("ingested_at") if "ingested_at" in others else F.lit(0)
+    keys = []
+    if "ingested_at" in others:
+        keys.append(F.col("ingested_at"))
+    if "raw_payload" in others:
+        keys += [F.col("raw_payload").isNull(), F.col("raw_payload")]
+    order = F.struct(*[k.alias(f"_o{i}") for i, k in enumerate(keys)]) if keys else F.lit(0)
     first = F.min_by(F.struct(*others), order).alias("_first")
     return bronze.groupBy(*RECORD_KEY).agg(first).select(*RECORD_KEY, "_first.*")
 
