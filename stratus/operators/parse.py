@@ -83,10 +83,14 @@ def require_keys(parsed: DataFrame) -> DataFrame:
 def one_row_per_record(bronze: DataFrame) -> DataFrame:
     """Collapse records landed more than once (same topic, partition and offset).
 
-    The earliest landing wins; among copies landed at once, one that carries
-    a payload beats an empty one.  ``min_by`` is a plain aggregate, so copies
-    are combined map-side before the shuffle and a record landed many times
-    never piles up in one task.
+    Only the record keys are shuffled to find the repeated records; records
+    landed once (nearly all) pass through without their payloads ever
+    leaving the scan task.  The repeated ones, usually few, are matched with
+    a semi join and reduced with a grouped ``min_by``: the earliest landing
+    wins and, among copies landed at once, one that carries a payload beats
+    an empty one.  If many records repeat, the joins become shuffle joins
+    and the ``min_by`` is still combined map-side, so no record's copies
+    pile up in one task.
     """
     others = [c for c in bronze.columns if c not in RECORD_KEY]
     if not others:
@@ -97,8 +101,18 @@ def one_row_per_record(bronze: DataFrame) -> DataFrame:
     if "raw_payload" in others:
         keys += [F.col("raw_payload").isNull(), F.col("raw_payload")]
     order = F.struct(*[k.alias(f"_o{i}") for i, k in enumerate(keys)]) if keys else F.lit(0)
+
+    repeated = (
+        bronze.groupBy(*RECORD_KEY)
+        .agg(F.count(F.lit(1)).alias("_copies"))
+        .filter(F.col("_copies") > 1)
+        .select(*RECORD_KEY)
+    )
+    once = bronze.join(repeated, RECORD_KEY, "left_anti")
+    copies = bronze.join(repeated, RECORD_KEY, "left_semi")
     first = F.min_by(F.struct(*others), order).alias("_first")
-    return bronze.groupBy(*RECORD_KEY).agg(first).select(*RECORD_KEY, "_first.*")
+    chosen = copies.groupBy(*RECORD_KEY).agg(first).select(*RECORD_KEY, "_first.*")
+    return once.unionByName(chosen.select(*bronze.columns))
 
 
 def observation_candidates(bronze: DataFrame, keep: list[str] | None = None, keep_time_text: bool = False) -> DataFrame:
