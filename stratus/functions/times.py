@@ -27,4 +27,4 @@ def hour_bucket(ts: Column) -> Column:
 
 def utc_iso_text(ts: Column) -> Column:
     """ISO-8601 UTC text with microseconds, e.g. ``2026-02-21T18:15:04.123456+00:00``."""
-    return F.date_format(ts, "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX")
+    return F.date_format(ts, "yyyy-MM-dd'T'HH:mm:ss.SSSSSSxxx")
