@@ -143,3 +143,77 @@ def test_catalog_and_approximations(spark, folder):
     for r in ingest.distinct_events_per_day_approx(spark, folder).collect():
         exact = len(per_day[r.observation_date])
         assert abs(r.approx_events - exact) <= 0.05 * exact
+
+
+def test_rejects_ids_and_latency_match(spark, folder):
+    expected = _records(folder)
+    reasons = {}
+    for key, e in expected.items():
+        if not e["parsed"]:
+            reasons[key] = "not_json"
+        elif e["event_id"] is None:
+            reasons[key] = "missing_event_id"
+        elif e["city"] is None:
+            reasons[key] = "missing_city"
+        elif e["observed_at"] is None:
+            reasons[key] = "bad_observed_at"
+    got = {(r.kafka_topic, r.kafka_partition, r.kafka_offset): r.reason for r in ingest.bronze_rejects(spark, folder).collect()}
+    assert got == reasons
+
+    mismatched = {
+        (k[1], k[2])
+        for k, e in expected.items()
+        if e["event_id"] is not None and e["city"] is not None and e["observed_text"] is not None
+        and e["event_id"] != hashlib.sha256(f"{e['city']}|{e['observed_text']}".encode()).hexdigest()
+    }
+    assert {(r.kafka_partition, r.kafka_offset) for r in ingest.event_id_check(spark, folder).collect()} == mismatched
+
+    lags = defaultdict(list)
+    for e in _candidates(expected):
+        if e["collected_at"] is not None:
+            r = e["raw"]
+            broker = (_naive(r["kafka_timestamp"]) - e["collected_at"]).total_seconds()
+            landing = (_naive(r["ingested_at"]) - _naive(r["kafka_timestamp"])).total_seconds()
+            lags[e["city"]].append((broker, landing))
+    got = {r.city: r for r in ingest.ingest_latency_by_city(spark, folder).collect()}
+    assert set(got) == set(lags)
+    for city, values in lags.items():
+        g = got[city]
+        assert g.row_count == len(values)
+        assert g.max_broker_lag_s == pytest.approx(max(v[0] for v in values), abs=1e-6)
+        assert g.avg_landing_lag_s == pytest.approx(sum(v[1] for v in values) / len(values), abs=1e-6)
+
+
+def test_watermark_replay_matches(spark, folder):
+    cands = _candidates(_records(folder))
+    batch_of = lambda e: int(_naive(e["raw"]["ingested_at"]).replace(tzinfo=dt.timezone.utc).timestamp() * 1_000_000) // 30_000_000
+    top = defaultdict(lambda: None)
+    for e in cands:
+        b = batch_of(e)
+        top[b] = e["observed_at"] if top[b] is None else max(top[b], e["observed_at"])
+    batches = sorted(top)
+    running, before = None, {}
+    for b in batches:
+        before[b] = running
+        running = top[b] if running is None else max(running, top[b])
+    dropped = Counter()
+    for e in cands:
+        mark = before[batch_of(e)]
+        if mark is not None and e["observed_at"] <= mark - dt.timedelta(minutes=30):
+            dropped[e["city"]] += 1
+    got = {r.city: r.dropped_rows for r in ingest.watermark_dropped_rows(spark, folder).collect()}
+    assert {c: n for c, n in got.items() if n} == dict(dropped)
+
+
+def test_streamed_silver_and_hourly_cities(spark, folder):
+    from stratus.plans import streams
+
+    cands = _candidates(_records(folder))
+    ids = {r.event_id for r in streams.silver_stream_clean(spark, folder).collect()}
+    assert ids == {e["event_id"] for e in cands}
+    per_hour = defaultdict(set)
+    for e in cands:
+        per_hour[e["observed_at"].replace(minute=0, second=0, microsecond=0)].add(e["city"])
+    for r in ingest.reporting_cities_per_hour_approx(spark, folder).collect():
+        exact = len(per_hour[_naive(r.hour_start)])
+        assert abs(r.approx_cities - exact) <= 0.05 * exact
