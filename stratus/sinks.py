@@ -2,9 +2,14 @@
 
 from __future__ import annotations
 
+import time
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stratus.schemas import GOLD_COLUMNS, GOLD_KEY
+
 
 def publish_messages(
     messages: DataFrame,
@@ -31,3 +36,75 @@ def publish_messages(
     if not path:
         raise ValueError("give either a Kafka server or a path for the topic records")
     records.write.mode("append").parquet(path)
+
+
+def gold_upsert_statement(table: str, staging: str) -> str:
+    """One set-based upsert from the staging table into the serving table, keyed by (city, hour_start).
+
+    Inserts new keys and replaces all ten non-key columns of existing ones;
+    rows are taken in key order to keep lock acquisition ordered.
+    """
+    cols = GOLD_COLUMNS
+    updates = ",\n    ".join(f"{c} = EXCLUDED.{c}" for c in cols if c not in GOLD_KEY)
+    return (
+        f"INSERT INTO {table} ({', '.join(cols)})\n"
+        f"SELECT {', '.join(cols)} FROM {staging} WHERE true ORDER BY {', '.join(GOLD_KEY)}\n"
+        f"ON CONFLICT ({', '.join(GOLD_KEY)}) DO UPDATE SET\n    {updates}"
+    )
+
+
+def is_deadlock(exc: BaseException) -> bool:
+    """A serialization failure the database resolved by aborting this transaction."""
+    state = getattr(exc, "sqlstate", None) or getattr(exc, "pgcode", None)
+    return state == "40P01" or "deadlock" in str(exc).lower()
+
+
+def run_in_transaction(
+    connect: Callable[[], object],
+    statement: str,
+    attempts: int = 3,
+    wait: Callable[[int], float] = lambda attempt: 2.0 * attempt,
+    sleep: Callable[[float], None] = time.sleep,
+) -> int:
+    """Run ``statement`` in one transaction on a DB-API connection, retrying on deadlock.
+
+    Returns the attempt that committed.  Other errors, and a deadlock on the
+    last attempt, propagate after rolling back.
+    """
+    for attempt in range(1, attempts + 1):
+        conn = connect()
+        try:
+            cur = conn.cursor()
+            cur.execute(statement)
+            conn.commit()
+            return attempt
+        except Exception as exc:
+            conn.rollback()
+            if not is_deadlock(exc) or attempt == attempts:
+                raise
+            sleep(wait(attempt))
+        finally:
+            conn.close()
+    raise RuntimeError("unreachable")
+
+
+def publish_gold(
+    gold: DataFrame,
+    jdbc_url: str,
+    table: str,
+    connect: Callable[[], object],
+    properties: dict | None = None,
+    staging_table: str | None = None,
+    attempts: int = 3,
+) -> None:
+    """Load Gold into the serving database.
+
+    Spark's JDBC writer fills a staging table in parallel, with rows range
+    partitioned and sorted by key; a single upsert statement then moves them
+    into the serving table in one transaction (``connect`` returns a DB-API
+    connection to the same database), retried on deadlock.
+    """
+    staging = staging_table or f"{table}_staging"
+    ordered = gold.select(*GOLD_COLUMNS).repartitionByRange(*GOLD_KEY).sortWithinPartitions(*GOLD_KEY)
+    ordered.write.jdbc(jdbc_url, staging, mode="overwrite", properties=properties or {})
+    run_in_transaction(connect, gold_upsert_statement(table, staging), attempts)
