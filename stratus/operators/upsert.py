@@ -22,17 +22,27 @@ def upsert(stored: DataFrame, incoming: DataFrame, keys: Sequence[str]) -> DataF
     return retain_unmatched(stored, incoming, keys).unionByName(incoming.select(*stored.columns))
 
 
-def check_keys(df: DataFrame, keys: Sequence[str], not_null: Sequence[str] = ()) -> None:
-    """Raise ConstraintError if a key or required column is NULL or a key repeats.
+def check_keys(df: DataFrame, keys: Sequence[str], not_null: Sequence[str] = ()) -> int:
+    """Raise ConstraintError if a key or required column is NULL or a key repeats; return the row count.
 
-    One aggregation for the NULL counts and one grouped pass for repeats; meant
-    for staged (already materialised) rows.
+    One job: rows are grouped by key (a partial aggregation), and the groups
+    are summarised into repeated keys, NULL keys and NULL required values.
+    Meant for staged (already materialised) rows.
     """
-    required = list(dict.fromkeys(list(keys) + list(not_null)))
-    nulls = df.agg(*[F.count_if(F.col(c).isNull()).alias(c) for c in required]).first().asDict()
-    broken = {c: n for c, n in nulls.items() if n}
+    keys = list(keys)
+    extra = [c for c in not_null if c not in keys]
+    per_key = df.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("_n"), *[F.count_if(F.col(c).isNull()).alias(f"_null_{c}") for c in extra]
+    )
+    summary = per_key.agg(
+        F.coalesce(F.sum("_n"), F.lit(0)).alias("rows"),
+        F.count_if(F.col("_n") > 1).alias("repeated_keys"),
+        *[F.coalesce(F.sum(F.when(F.col(k).isNull(), F.col("_n"))), F.lit(0)).alias(k) for k in keys],
+        *[F.coalesce(F.sum(f"_null_{c}"), F.lit(0)).alias(c) for c in extra],
+    ).first().asDict()
+    broken = {c: summary[c] for c in keys + extra if summary[c]}
     if broken:
         raise ConstraintError(f"NULL values in required columns: {broken}")
-    repeated = df.groupBy(*keys).count().filter(F.col("count") > 1).limit(1).collect()
-    if repeated:
-        raise ConstraintError(f"key {list(keys)} repeats, e.g. {repeated[0].asDict()}")
+    if summary["repeated_keys"]:
+        raise ConstraintError(f"{summary['repeated_keys']} keys {keys} repeat")
+    return int(summary["rows"])

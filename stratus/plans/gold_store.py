@@ -59,7 +59,7 @@ class GoldTable:
         staged_path = scratch_path(self.spark, "gold-incoming")
         incoming.select(*GOLD_COLUMNS).write.parquet(staged_path)
         staged = self.spark.read.schema(GOLD).parquet(staged_path)
-        check_keys(staged, GOLD_KEY, ["records_count"])
+        rows = check_keys(staged, GOLD_KEY, ["records_count"])
 
         touched = staged.select(F.to_date("hour_start").alias(PARTITION)).distinct()
         stored = self.spark.read.schema(STORED).parquet(self.path)
@@ -71,4 +71,4 @@ class GoldTable:
         merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(PARTITION).parquet(
             self.path
         )
-        return {"gold_rows_upserted": staged.count()}
+        return {"gold_rows_upserted": rows}
