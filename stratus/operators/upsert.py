@@ -14,7 +14,7 @@ class ConstraintError(ValueError):
 
 def retain_unmatched(stored: DataFrame, incoming: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Stored rows whose key is absent from ``incoming`` (a left anti join)."""
-    return stored.join(incoming.select(*keys), list(keys), "left_anti")
+    return stored.join(incoming.select(*keys), list(keys), "left_anti").select(*stored.columns)
 
 
 def upsert(stored: DataFrame, incoming: DataFrame, keys: Sequence[str]) -> DataFrame:
