@@ -9,11 +9,11 @@ from stratus.operators.parse import bronze_rejects as rejects
 from stratus.operators.parse import one_row_per_record, parse_payload
 from stratus.schemas import RECORD_KEY
 from stratus.session import scratch_path
-from stratus.sources.tables import read_table
+from stratus.sources.tables import read_table, spread
 
 
 def _bronze(spark: SparkSession, root: str) -> DataFrame:
-    return read_table(spark, root, "bronze_weather")
+    return spread(read_table(spark, root, "bronze_weather"))
 
 
 def parse_bronze_payload(spark: SparkSession, root: str) -> DataFrame:

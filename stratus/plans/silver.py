@@ -10,7 +10,7 @@ from stratus.operators.parse import observation_candidates, to_silver_columns
 from stratus.operators.quality import quality_gate, quality_profile
 from stratus.schemas import SILVER
 from stratus.session import scratch_path
-from stratus.sources.tables import read_table
+from stratus.sources.tables import read_table, spread
 
 
 def rebuild_silver(bronze: DataFrame) -> DataFrame:
@@ -41,7 +41,7 @@ def read_silver(spark: SparkSession, path: str) -> DataFrame:
 def silver_rebuild_batch(spark: SparkSession, root: str) -> DataFrame:
     """Rebuild Silver from all of Bronze and overwrite a date-partitioned Silver table."""
     path = scratch_path(spark, "silver-rebuild")
-    write_silver(rebuild_silver(read_table(spark, root, "bronze_weather")), path)
+    write_silver(rebuild_silver(spread(read_table(spark, root, "bronze_weather"))), path)
     return read_silver(spark, path)
 
 

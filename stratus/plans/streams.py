@@ -16,7 +16,7 @@ from stratus.plans.gold import _working_gold, refresh_gold
 from stratus.plans.silver import read_silver, rebuild_silver, write_silver
 from stratus.schemas import BRONZE
 from stratus.session import scratch_path
-from stratus.sources.tables import read_table, table_path
+from stratus.sources.tables import read_table, spread, table_path
 from stratus.streaming.bronze import bronze_stream_query
 from stratus.streaming.silver import rows_dropped_by_watermark, silver_stream_query
 from stratus.streaming.sources import message_stream, table_stream
@@ -75,7 +75,7 @@ def medallion_refresh(spark: SparkSession, root: str) -> DataFrame:
     """
     landed = scratch_path(spark, "bronze")
     land_topic(spark, table_path(root, "topic_messages"), landed, scratch_path(spark, "bronze-checkpoint"))
-    bronze = read_table(spark, root, "bronze_weather").unionByName(read_bronze(spark, landed))
+    bronze = spread(read_table(spark, root, "bronze_weather").unionByName(read_bronze(spark, landed)))
     appended = scratch_path(spark, "silver-appended")
     write_silver(rebuild_silver(bronze), appended, mode="append")
     stored = read_table(spark, root, "silver_weather").drop("source_file")
