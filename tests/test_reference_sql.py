@@ -2,7 +2,7 @@
 
 import pytest
 
-from stratus.plans import backfill, current, gold, ingest, reports, silver
+from stratus.plans import backfill, current, gold, ingest, monitoring, reports, silver
 from stratus.plans.sql import reference_sql
 from tests.compare import assert_same_rows, duckdb_rows
 
@@ -38,6 +38,8 @@ CASES = [
     (backfill.historical_backfill, "backfilled_silver", False),
     (current.collect_current_events, "current_events", False),
     (current.location_catalog_load, "location_catalog", False),
+    (monitoring.stale_locations, "stale_locations", False),
+    (monitoring.temperature_anomalies, "temperature_anomalies", False),
 ]
 
 # Jobs whose result carries the run's own clock in ``updated_at``; compared without it.
