@@ -59,7 +59,11 @@ def spread(df: DataFrame, tasks: int | None = None) -> DataFrame:
     lets every core parse.  Inputs already split at least that finely (any
     large table) are returned unchanged, without a shuffle.
     """
-    tasks = tasks or df.sparkSession.sparkContext.defaultParallelism
-    if df.isStreaming or df.rdd.getNumPartitions() >= tasks:
+    if df.isStreaming:
         return df
-    return df.repartition(tasks)
+    try:
+        tasks = tasks or df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:  # sessions without RDD access (Spark Connect) keep the input as read
+        return df
+    return df if splits >= tasks else df.repartition(tasks)
