@@ -32,12 +32,15 @@ def parse_event_json(raw: Column, schema: StructType = _EVENT_WITH_MALFORMED) ->
 def is_json_object(raw: Column, parsed: Column) -> Column:
     """True when ``raw`` is one JSON object (single quotes allowed).
 
-    A record that parsed without complaint is an object.  Only records the
+    The text must end with the object's closing brace (the parser itself
+    stops after the first value and would accept trailing text).  A record
+    that parsed without complaint is then an object.  Only records the
     parser flagged (mistyped fields, arrays, truncated text, HTML) are looked
     at a second time, to tell a mistyped object from a non-object.
     """
+    closes = F.trim(raw, F.lit(" \t\r\n")).endswith("}")
     return (
-        F.when(parsed.isNull(), F.lit(False))
+        F.when(parsed.isNull() | ~closes, F.lit(False))
         .when(parsed.getField(MALFORMED).isNull(), F.lit(True))
         .otherwise(F.json_object_keys(raw).isNotNull())
     )

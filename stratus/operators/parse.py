@@ -44,10 +44,10 @@ def parse_payload(bronze: DataFrame, keep: list[str] | None = None, keep_time_te
     staged = bronze.select(*keep, raw.alias("_raw")).select(
         *keep, "_raw", F.inline(F.array(F.struct(parse_event_json(F.col("_raw")).alias("_event"))))
     )
+    staged = staged.withColumn("_object", is_json_object(F.col("_raw"), F.col("_event")))
     event = F.col("_event")
-    object_flag = is_json_object(F.col("_raw"), event)
-    # A non-object payload leaves every field NULL, so fields need no guard.
-    fields = {name: event.getField(name) for name in EVENT_JSON.fieldNames()}
+    object_flag = F.col("_object")
+    fields = {name: F.when(object_flag, event.getField(name)) for name in EVENT_JSON.fieldNames()}
     observed = iso_text_to_utc(fields["observed_at"])
     out = [
         *keep,

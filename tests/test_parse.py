@@ -72,6 +72,8 @@ def test_lenient_fields_and_objects(spark):
         "",
         None,
         json.dumps({"city": "x"}),
+        _event() + " trailing text",
+        _event() + "\n",
     ]
     rows = {r.kafka_offset: r for r in parse_payload(_bronze(spark, payloads), keep=["kafka_offset"]).collect()}
     assert rows[0].parsed and rows[0].temperature_c is None and rows[0].city == "sao_paulo"
@@ -79,6 +81,7 @@ def test_lenient_fields_and_objects(spark):
     assert [rows[i].parsed for i in range(2, 7)] == [False] * 5
     assert rows[2].event_id is None
     assert rows[7].parsed and rows[7].event_id is None
+    assert not rows[8].parsed and rows[8].event_id is None and rows[9].parsed
 
 
 def test_rejects_reasons_first_applies(spark):
