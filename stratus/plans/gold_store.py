@@ -7,9 +7,10 @@ date of ``hour_start``.  An upsert rewrites only the dates it touches:
    so the rollup is never computed twice, and survives executor loss);
 2. the staged rows are checked against the table's constraints;
 3. for the touched dates, stored rows whose key is not incoming are merged
-   with the incoming rows into a second staging folder;
-4. those dates are overwritten from the staging folder with dynamic
-   partition overwrite, leaving every other date's files untouched.
+   with the incoming rows and written back with dynamic partition
+   overwrite: only those dates' folders are replaced, at job commit, and
+   every other date's files stay untouched.  A run interrupted during the
+   commit is repaired by running the refresh again, which is idempotent.
 
 Nothing is deleted: a stored key is either kept or replaced.
 """
@@ -64,11 +65,7 @@ class GoldTable:
         touched = staged.select(F.to_date("hour_start").alias(PARTITION)).distinct()
         stored = self.spark.read.schema(STORED).parquet(self.path)
         stored_touched = stored.join(touched, PARTITION, "left_semi").select(*GOLD_COLUMNS)
-        merged_path = scratch_path(self.spark, "gold-merged")
-        self._write(upsert(stored_touched, staged, GOLD_KEY), merged_path, "overwrite")
-
-        merged = self.spark.read.schema(STORED).parquet(merged_path)
-        merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(PARTITION).parquet(
-            self.path
-        )
+        # Dynamic overwrite replaces a date's folder only when the job commits,
+        # after every task has read the stored rows it keeps.
+        self._write(upsert(stored_touched, staged, GOLD_KEY), self.path, "overwrite")
         return {"gold_rows_upserted": rows}
