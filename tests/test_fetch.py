@@ -65,3 +65,31 @@ def test_archive_fetch_parses_hourly(spark):
     assert rows["fine"].hourly.time == ["2026-01-01T00:00", "2026-01-01T01:00"]
     assert rows["fine"].hourly.temperature_2m == [1.5, None] and rows["fine"].hourly.weather_code == [3, 2]
     assert rows["fine"].hourly.rain is None
+
+
+def test_poll_stream_publishes_events(spark, tmp_path):
+    from stratus.session import scratch_path
+    from stratus.streaming.poll import current_poll_stream
+
+    def transport(url, params, timeout):
+        # Made-up endpoint answering every location.
+        return 200, json.dumps({"current": {"time": "2026-03-01T12:00", "temperature_2m": 1}}), None
+
+    locations = spark.createDataFrame(LOC, LOCATION)
+    topic_path = scratch_path(spark, "topic")
+    query = current_poll_stream(
+        spark, locations, scratch_path(spark, "poll-cp"), "weather.raw", interval_seconds=1,
+        transport=transport, topic_path=topic_path, sleep=lambda s: None,
+    )
+    try:
+        for _ in range(120):  # wait for the first completed pass, at most a minute
+            if query.recentProgress:
+                break
+            query.awaitTermination(0.5)
+    finally:
+        query.stop()
+    records = spark.read.parquet(topic_path)
+    keys = {r.key.decode() for r in records.select("key").collect()}
+    assert keys == {"flaky", "down", "fine"}
+    value = json.loads(records.first().value.decode())
+    assert value["observed_at"] == "2026-03-01T12:00" and value["rain_mm"] is None

@@ -45,3 +45,35 @@ def test_watermark_and_dedup_across_batches(spark):
     query = silver_stream_query(table_stream(spark, source, BRONZE), silver, checkpoint, {"availableNow": True})
     query.awaitTermination()
     assert read_silver(spark, silver).count() == 4
+
+
+def _state_rows(query):
+    last = query.lastProgress
+    ops = last["stateOperators"] if isinstance(last, dict) else last.stateOperators
+    return sum((op["numRowsTotal"] if isinstance(op, dict) else op.numRowsTotal) for op in ops)
+
+
+def test_dedup_state_exact_versus_bounded(spark):
+    batches = [[("a", 12, 0), ("a", 12, 0)], [("b", 13, 0)], [("ok", 12, 31)], [("c", 16, 0)], [("d", 16, 1)]]
+    sizes = {}
+    for bounded in (False, True):
+        source = scratch_path(spark, "bronze-in")
+        silver = scratch_path(spark, "silver-out")
+        checkpoint = scratch_path(spark, "silver-cp")
+        sizes[bounded] = []
+        offset = 0
+        for i, batch in enumerate(batches):
+            rows = []
+            for eid, hh, mm in batch:
+                rows.append(("c", _payload(eid, hh, mm), "t", 0, offset, dt.datetime(2026, 2, 1, 20), dt.datetime(2026, 2, 1, 20)))
+                offset += 1
+            spark.createDataFrame(rows, BRONZE).coalesce(1).write.parquet(f"{source}/batch={i}")
+            query = silver_stream_query(
+                table_stream(spark, source, BRONZE), silver, checkpoint, {"availableNow": True}, bounded_state=bounded
+            )
+            query.awaitTermination()
+            sizes[bounded].append(_state_rows(query))
+        assert {r.event_id for r in read_silver(spark, silver).collect()} == {"a", "b", "ok", "c", "d"}
+    # Exact dedup remembers every id; bounded state forgets ids the watermark has passed.
+    assert sizes[False] == [1, 2, 3, 4, 5]
+    assert sizes[True][-1] < sizes[False][-1]
