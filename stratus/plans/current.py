@@ -17,10 +17,12 @@ def location_catalog_load(spark: SparkSession, root: str) -> DataFrame:
 
 
 def catalog_display_name_issues(spark: SparkSession, root: str) -> DataFrame:
+    """Catalog display names that are missing or not NFC, trimmed and single-spaced, with the canonical form."""
     return display_name_issues(read_table(spark, root, "locations"))
 
 
 def fetch_failure_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Per polled location: attempts, successes, timeouts, HTTP errors, give-ups and usable answers."""
     return fetch_failures(read_table(spark, root, "current_responses"))
 
 

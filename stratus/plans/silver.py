@@ -46,6 +46,7 @@ def silver_rebuild_batch(spark: SparkSession, root: str) -> DataFrame:
 
 
 def silver_quality_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Silver row count and rows breaking each quality rule, in one pass."""
     return quality_profile(read_table(spark, root, "silver_weather"))
 
 
@@ -58,36 +59,45 @@ def silver_quality_gate(spark: SparkSession, root: str) -> DataFrame:
 
 
 def invalid_temperature_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Silver rows whose temperature is below -100, above 70 or NaN."""
     return reports.invalid_temperature_rows(read_table(spark, root, "silver_weather"))
 
 
 def city_day_completeness(spark: SparkSession, root: str) -> DataFrame:
+    """Rows, distinct ids and observed hours of every Silver city-day."""
     return reports.city_day_completeness(read_table(spark, root, "silver_weather"))
 
 
 def measure_completeness(spark: SparkSession, root: str) -> DataFrame:
+    """Per city, how many Silver rows miss each measure."""
     return reports.measure_completeness(read_table(spark, root, "silver_weather"))
 
 
 def daily_weather_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Each city's daily temperature, humidity, precipitation and peak wind straight from Silver."""
     return reports.daily_weather_summary(read_table(spark, root, "silver_weather"))
 
 
 def weather_code_frequency(spark: SparkSession, root: str) -> DataFrame:
+    """Occurrences of each weather code per city and their share."""
     return reports.weather_code_frequency(read_table(spark, root, "silver_weather"))
 
 
 def latest_observation_by_city(spark: SparkSession, root: str) -> DataFrame:
+    """Each city's most recent Silver observation."""
     return reports.latest_observation_by_city(read_table(spark, root, "silver_weather"))
 
 
 def temperature_quantiles_by_city(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate 10th, 50th and 90th temperature percentiles per city."""
     return reports.temperature_quantiles_by_city(read_table(spark, root, "silver_weather"))
 
 
 def silver_dedup_across_writers(spark: SparkSession, root: str) -> DataFrame:
+    """One Silver row per event id with the number of rows that carried it."""
     return reports.dedup_across_writers(read_table(spark, root, "silver_weather"))
 
 
 def stream_backfill_overlap(spark: SparkSession, root: str) -> DataFrame:
+    """City-days where streamed and backfilled Silver rows share event ids."""
     return reports.stream_backfill_overlap(read_table(spark, root, "silver_weather"))
