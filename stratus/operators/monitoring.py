@@ -41,15 +41,17 @@ def temperature_anomalies(gold: DataFrame, threshold: float = 3.0) -> DataFrame:
 
     City statistics come from one aggregation over the city's Gold hours
     (at most one row per hour), joined back on the city.  NaN and NULL hours
-    are neither used for the statistics nor reported.
+    are neither used for the statistics nor reported, nor are hours of a
+    city whose temperatures do not vary.
     """
     valid = gold.filter(F.col("avg_temperature_c").isNotNull() & ~F.isnan("avg_temperature_c"))
     stats = valid.groupBy("city").agg(
         F.avg("avg_temperature_c").alias("city_mean_c"),
         F.stddev_samp("avg_temperature_c").alias("city_stddev_c"),
     )
+    spread = F.col("city_stddev_c")
     scored = valid.join(stats, "city").withColumn(
-        "z_score", (F.col("avg_temperature_c") - F.col("city_mean_c")) / F.col("city_stddev_c")
+        "z_score", F.when(spread > 0, (F.col("avg_temperature_c") - F.col("city_mean_c")) / spread)
     )
     return scored.filter(F.abs(F.col("z_score")) > threshold).select(
         "city", "hour_start", "avg_temperature_c", "city_mean_c", "city_stddev_c", "z_score"

@@ -7,4 +7,4 @@ WITH v AS (
 SELECT v.city, timezone('UTC', v.hour_start) AS hour_start, v.avg_temperature_c, s.city_mean_c, s.city_stddev_c,
        (v.avg_temperature_c - s.city_mean_c) / s.city_stddev_c AS z_score
 FROM v JOIN s ON s.city = v.city
-WHERE abs((v.avg_temperature_c - s.city_mean_c) / s.city_stddev_c) > 3
+WHERE s.city_stddev_c > 0 AND abs((v.avg_temperature_c - s.city_mean_c) / s.city_stddev_c) > 3

@@ -75,3 +75,15 @@ def test_gold_refresh_matches_reference_sql(spark, data_dir, folder, job, sql_na
     assert_same_rows(
         [tuple(r[i] for i in keep) for r in df.collect()], [tuple(r[i] for i in keep) for r in expected]
     )
+
+
+def test_anomalies_with_constant_city(spark):
+    import datetime as dt
+
+    from stratus.operators.monitoring import temperature_anomalies
+    from stratus.schemas import GOLD
+
+    t = dt.datetime(2026, 1, 1)
+    rows = [("flat", None, t + dt.timedelta(hours=h), 5.0, None, None, None, None, None, None, 1, t) for h in range(4)]
+    rows += [("one", None, t, 1.0, None, None, None, None, None, None, 1, t)]
+    assert temperature_anomalies(spark.createDataFrame(rows, GOLD)).count() == 0
