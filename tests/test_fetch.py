@@ -2,8 +2,6 @@
 
 import json
 
-from pyspark.sql import functions as F
-
 from stratus.schemas import LOCATION
 from stratus.sources.weather_api import exponential_wait, fetch_archive, fetch_current
 from stratus.streaming.poll import poll_once
