@@ -77,3 +77,22 @@ def test_dedup_state_exact_versus_bounded(spark):
     # Exact dedup remembers every id; bounded state forgets ids the watermark has passed.
     assert sizes[False] == [1, 2, 3, 4, 5]
     assert sizes[True][-1] < sizes[False][-1]
+
+
+def test_bronze_landing_by_date(spark, data_dir):
+    from stratus.streaming.bronze import bronze_stream_query
+    from stratus.streaming.sources import message_stream
+
+    bronze = scratch_path(spark, "bronze")
+    query = bronze_stream_query(
+        message_stream(spark, path=f"{data_dir}/sf0.001/topic_messages.parquet"),
+        bronze,
+        scratch_path(spark, "bronze-cp"),
+        {"availableNow": True},
+        partition_by_landing_date=True,
+    )
+    query.awaitTermination()
+    landed = spark.read.parquet(bronze)
+    assert "landing_date" in landed.columns
+    assert landed.count() == spark.read.parquet(f"{data_dir}/sf0.001/topic_messages.parquet").count()
+    assert table_stream(spark, bronze, BRONZE).isStreaming
