@@ -96,15 +96,18 @@ def publish_gold(
     properties: dict | None = None,
     staging_table: str | None = None,
     attempts: int = 3,
+    connections: int = 8,
 ) -> None:
     """Load Gold into the serving database.
 
-    Spark's JDBC writer fills a staging table in parallel, with rows range
-    partitioned and sorted by key; a single upsert statement then moves them
-    into the serving table in one transaction (``connect`` returns a DB-API
-    connection to the same database), retried on deadlock.
+    Spark's JDBC writer fills a staging table over at most ``connections``
+    parallel connections, with rows range partitioned and sorted by key; a
+    single upsert statement then moves them into the serving table in one
+    transaction (``connect`` returns a DB-API connection to the same
+    database), retried on deadlock.
     """
     staging = staging_table or f"{table}_staging"
-    ordered = gold.select(*GOLD_COLUMNS).repartitionByRange(*GOLD_KEY).sortWithinPartitions(*GOLD_KEY)
-    ordered.write.jdbc(jdbc_url, staging, mode="overwrite", properties=properties or {})
+    ordered = gold.select(*GOLD_COLUMNS).repartitionByRange(connections, *GOLD_KEY).sortWithinPartitions(*GOLD_KEY)
+    options = {"numPartitions": str(connections), **(properties or {})}
+    ordered.write.jdbc(jdbc_url, staging, mode="overwrite", properties=options)
     run_in_transaction(connect, gold_upsert_statement(table, staging), attempts)
