@@ -36,3 +36,22 @@ def earliest_copy_per_event(candidates: DataFrame) -> DataFrame:
     """One row per event_id: earliest collected_at (NULL last), then smallest partition, then offset."""
     order = nulls_last(F.col("collected_at")) + [F.col("kafka_partition"), F.col("kafka_offset")]
     return first_per_key(candidates, ["event_id"], order)
+
+
+def drop_rare_copies(df: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:
+    """One row per ``keys`` when repeated keys are rare, without shuffling whole rows.
+
+    Only the key columns are shuffled, to count copies per key.  Rows whose
+    key appears once (nearly all) pass through in place; the repeated keys
+    (a small set, broadcast once its runtime size is known) have their copies
+    reduced by ``first_per_key`` with ``order``.  If many keys repeat, the
+    joins fall back to shuffle joins and the reduction is still combined
+    map-side, so no key's copies pile up in one task.
+    """
+    keys = list(keys)
+    repeated = (
+        df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_copies")).filter(F.col("_copies") > 1).select(*keys)
+    )
+    once = df.join(repeated, keys, "left_anti")
+    copies = df.join(repeated, keys, "left_semi")
+    return once.unionByName(first_per_key(copies, keys, order).select(*df.columns))

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stratus.functions.payload import is_json_object, parse_event_json
+from stratus.operators.dedup import drop_rare_copies
 from stratus.functions.times import iso_text_to_utc
 from stratus.schemas import EVENT_JSON, MEASURE_COLUMNS, RECORD_KEY, SILVER_COLUMNS
 
@@ -85,34 +86,19 @@ def one_row_per_record(bronze: DataFrame) -> DataFrame:
 
     Only the record keys are shuffled to find the repeated records; records
     landed once (nearly all) pass through without their payloads ever
-    leaving the scan task.  The repeated ones, usually few, are matched with
-    a semi join and reduced with a grouped ``min_by``: the earliest landing
-    wins and, among copies landed at once, one that carries a payload beats
-    an empty one.  If many records repeat, the joins become shuffle joins
-    and the ``min_by`` is still combined map-side, so no record's copies
-    pile up in one task.
+    leaving the scan task.  Of a repeated record the earliest landing wins
+    and, among copies landed at once, one that carries a payload beats an
+    empty one.
     """
     others = [c for c in bronze.columns if c not in RECORD_KEY]
     if not others:
         return bronze.dropDuplicates(RECORD_KEY)
-    keys = []
+    order = []
     if "ingested_at" in others:
-        keys.append(F.col("ingested_at"))
+        order.append(F.col("ingested_at"))
     if "raw_payload" in others:
-        keys += [F.col("raw_payload").isNull(), F.col("raw_payload")]
-    order = F.struct(*[k.alias(f"_o{i}") for i, k in enumerate(keys)]) if keys else F.lit(0)
-
-    repeated = (
-        bronze.groupBy(*RECORD_KEY)
-        .agg(F.count(F.lit(1)).alias("_copies"))
-        .filter(F.col("_copies") > 1)
-        .select(*RECORD_KEY)
-    )
-    once = bronze.join(repeated, RECORD_KEY, "left_anti")
-    copies = bronze.join(repeated, RECORD_KEY, "left_semi")
-    first = F.min_by(F.struct(*others), order).alias("_first")
-    chosen = copies.groupBy(*RECORD_KEY).agg(first).select(*RECORD_KEY, "_first.*")
-    return once.unionByName(chosen.select(*bronze.columns))
+        order += [F.col("raw_payload").isNull(), F.col("raw_payload")]
+    return drop_rare_copies(bronze, RECORD_KEY, order or [F.lit(0)])
 
 
 def observation_candidates(bronze: DataFrame, keep: list[str] | None = None, keep_time_text: bool = False) -> DataFrame:
