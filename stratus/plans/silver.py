@@ -47,7 +47,7 @@ def silver_rebuild_batch(spark: SparkSession, root: str) -> DataFrame:
 
 def silver_quality_profile(spark: SparkSession, root: str) -> DataFrame:
     """Silver row count and rows breaking each quality rule, in one pass."""
-    return quality_profile(read_table(spark, root, "silver_weather"))
+    return quality_profile(read_table(spark, root, "silver_weather", missing_ok=True))
 
 
 def silver_quality_gate(spark: SparkSession, root: str) -> DataFrame:
@@ -55,7 +55,7 @@ def silver_quality_gate(spark: SparkSession, root: str) -> DataFrame:
 
     ``stratus.operators.quality.enforce`` turns a failed row into an error.
     """
-    return quality_gate(quality_profile(read_table(spark, root, "silver_weather")))
+    return quality_gate(quality_profile(read_table(spark, root, "silver_weather", missing_ok=True)))
 
 
 def invalid_temperature_rows(spark: SparkSession, root: str) -> DataFrame:

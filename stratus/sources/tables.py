@@ -8,6 +8,7 @@ filters into the scan.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,14 +20,23 @@ def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Read table ``name`` below ``root`` with its declared schema."""
+def read_table(spark: SparkSession, root: str, name: str, missing_ok: bool = False) -> DataFrame:
+    """Read table ``name`` below ``root`` with its declared schema.
+
+    With ``missing_ok`` a table that does not exist reads as no rows, for
+    checks that must report an absent table rather than fail on it.
+    """
     use_utc(spark)
     reader = spark.read
     schema = TABLE_SCHEMAS.get(name)
     if schema is not None:
         reader = reader.schema(schema)
-    return reader.parquet(table_path(root, name))
+    try:
+        return reader.parquet(table_path(root, name))
+    except AnalysisException:
+        if not missing_ok or schema is None:
+            raise
+        return spark.createDataFrame([], schema)
 
 
 class EmptyCatalogError(ValueError):

@@ -122,3 +122,18 @@ def test_gaps_spells_and_moving_average(spark):
     ma = {r.hour_start: (r.mean_24h_temperature_c, r.window_hours) for r in temperature_moving_average(gold).collect()}
     assert ma[D + dt.timedelta(hours=9)] == (sum([0, 1, 2, 5, 6, 9]) / 6, 6)
     assert ma[D + dt.timedelta(hours=30)] == ((9 + 30) / 2, 2)
+
+
+def test_missing_silver_fails_the_gate(spark, data_dir, tmp_path):
+    import shutil
+
+    from stratus.plans import silver as silver_plans
+    from stratus.plans.gold import quality_gated_gold_refresh
+
+    root = tmp_path / "lake"
+    root.mkdir()
+    shutil.copy(f"{data_dir}/sf0.001/hourly_weather.parquet", root / "hourly_weather.parquet")
+    gate = silver_plans.silver_quality_gate(spark, str(root)).first()
+    assert (gate.total_rows, gate.passed, gate.failed_rule) == (0, False, "table_not_empty")
+    assert silver_plans.silver_quality_profile(spark, str(root)).first().total_rows == 0
+    assert quality_gated_gold_refresh(spark, str(root)).count() == spark.read.parquet(str(root / "hourly_weather.parquet")).count()
