@@ -39,6 +39,7 @@ CASES = [
     (current.collect_current_events, "current_events", False),
     (current.location_catalog_load, "location_catalog", False),
     (monitoring.stale_locations, "stale_locations", False),
+    (current.catalog_display_name_issues, "display_name_issues", False),
     (monitoring.temperature_anomalies, "temperature_anomalies", False),
 ]
 
@@ -87,3 +88,19 @@ def test_anomalies_with_constant_city(spark):
     rows = [("flat", None, t + dt.timedelta(hours=h), 5.0, None, None, None, None, None, None, 1, t) for h in range(4)]
     rows += [("one", None, t, 1.0, None, None, None, None, None, None, 1, t)]
     assert temperature_anomalies(spark.createDataFrame(rows, GOLD)).count() == 0
+
+
+def test_trend_grains(spark, data_dir):
+    import pytest as _pytest
+
+    from stratus.plans.reports import weather_trend_by_period
+
+    root = f"{data_dir}/sf0.01"
+    for grain, sql_grain in (("day", "day"), ("week", "week")):
+        sql = reference_sql("monthly_trend").replace("'month'", f"'{sql_grain}'")
+        cols, expected = duckdb_rows(root, sql)
+        df = weather_trend_by_period(spark, root, grain)
+        assert df.columns == cols
+        assert_same_rows(df.collect(), expected)
+    with _pytest.raises(ValueError):
+        weather_trend_by_period(spark, root, "fortnight")
