@@ -41,7 +41,7 @@ class GoldTable:
     def _write(self, df: DataFrame, path: str, mode: str) -> None:
         (
             df.withColumn(PARTITION, F.to_date("hour_start"))
-            .repartition(PARTITION)
+            .hint("rebalance", PARTITION)
             .sortWithinPartitions(*GOLD_KEY)
             .write.mode(mode)
             .option("partitionOverwriteMode", "dynamic")

@@ -25,9 +25,14 @@ def rebuild_silver(bronze: DataFrame) -> DataFrame:
 
 
 def write_silver(silver: DataFrame, path: str, mode: str = "overwrite") -> None:
-    """Write Silver partitioned by observation_date, one set of files per date."""
+    """Write Silver partitioned by observation_date.
+
+    Rows are rebalanced by date: each date's rows go to few tasks, so a date
+    folder gets few files, but adaptive execution splits a date holding a
+    large share of all rows over several tasks instead of one.
+    """
     (
-        silver.repartition("observation_date")
+        silver.hint("rebalance", "observation_date")
         .write.mode(mode)
         .partitionBy("observation_date")
         .parquet(path)
