@@ -16,7 +16,7 @@ import inspect
 import sys
 from collections.abc import Callable
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from stratus.plans import backfill, current, gold, ingest, monitoring, reports, silver, streams
 from stratus.schemas import BRONZE
@@ -35,8 +35,9 @@ def jobs() -> dict[str, Callable]:
         for name, fn in inspect.getmembers(module, inspect.isfunction):
             if name.startswith("_") or fn.__module__ != module.__name__:
                 continue
-            params = list(inspect.signature(fn).parameters)
-            if params[:2] == ["spark", "root"]:
+            signature = inspect.signature(fn)
+            returns_frame = signature.return_annotation in ("DataFrame", DataFrame)
+            if list(signature.parameters)[:2] == ["spark", "root"] and returns_frame:
                 found[name] = fn
     return dict(sorted(found.items()))
 

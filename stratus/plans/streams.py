@@ -12,7 +12,7 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stratus.plans.gold import _working_gold, refresh_gold
+from stratus.plans.gold import seeded_gold, refresh_gold
 from stratus.plans.silver import read_silver, rebuild_silver, write_silver
 from stratus.schemas import BRONZE
 from stratus.session import scratch_path
@@ -80,6 +80,6 @@ def medallion_refresh(spark: SparkSession, root: str) -> DataFrame:
     write_silver(rebuild_silver(bronze), appended, mode="append")
     stored = read_table(spark, root, "silver_weather").drop("source_file")
     silver = stored.unionByName(read_silver(spark, appended))
-    gold = _working_gold(spark, root)
+    gold = seeded_gold(spark, root)
     refresh_gold(gold, silver)
     return gold.read()

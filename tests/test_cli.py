@@ -7,6 +7,7 @@ def test_every_job_is_listed_with_a_description():
     found = jobs()
     assert "gold_hourly_refresh" in found and "daily_wind" in found and "stale_locations" in found
     assert all((fn.__doc__ or "").strip() for fn in found.values())
+    assert "seeded_gold" not in found
 
 
 def test_run_writes_the_result(spark, data_dir, tmp_path):
