@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.ml.feature import Bucketizer
 
+from stratus.session import materialize
+
 
 def prior_running_max(
     df: DataFrame,
@@ -28,9 +30,12 @@ def prior_running_max(
        earlier ranges (one row per range) are combined by a small window;
     4. the result is joined back to the rows on the order value.
     """
-    per_key = df.groupBy(order_col).agg(F.max(value_col).alias("_key_max"))
-    key_num = F.col(order_col).cast("double") if dict(df.dtypes)[order_col] not in ("timestamp", "timestamp_ntz") else F.unix_micros(order_col).cast("double")
-    per_key = per_key.withColumn("_k", key_num)
+    is_time = dict(df.dtypes)[order_col] in ("timestamp", "timestamp_ntz")
+    key_num = (F.unix_micros(order_col) if is_time else F.col(order_col)).cast("double")
+    # Written once: it feeds both the quantile pass and the final join.
+    per_key = materialize(
+        df.groupBy(order_col).agg(F.max(value_col).alias("_key_max")).withColumn("_k", key_num)
+    )
     spark = df.sparkSession
     n = buckets or max(int(spark.conf.get("spark.sql.shuffle.partitions", "200")), 1)
     cuts = per_key.approxQuantile("_k", [i / n for i in range(1, n)], relative_error)
@@ -41,7 +46,7 @@ def prior_running_max(
     ranged = ranged.withColumn("_before_in_range", F.max("_key_max").over(within))
     range_max = ranged.groupBy("_range").agg(F.max("_key_max").alias("_range_max"))
     earlier = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
-    range_prefix = range_max.withColumn("_before_range", F.max("_range_max").over(earlier)).select("_range", "_before_range")
+    range_prefix = range_max.select("_range", F.max("_range_max").over(earlier).alias("_before_range"))
     marks = ranged.join(range_prefix, "_range").select(
         order_col,
         F.greatest(F.col("_before_range"), F.col("_before_in_range")).alias(out_col),
