@@ -2,11 +2,40 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
-from stratus.llm import simhash
+from stratus.llm import simhash, token_counts, token_files
+from stratus.llm.tokens import read_tokenizer
+from stratus.session import scratch_path
 from stratus.sources.tables import read_table
 
+#: Tokenizer of the token counts and sequence files, in the folder TOKENIZER_DIR names.
+TOKENIZER = "word_bpe_49k.json"
+
+
+def _tokenizer() -> str:
+    return read_tokenizer(os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER))
+
+
+def token_totals(spark: SparkSession, root: str) -> DataFrame:
+    """Tokens and documents by source, language and tokenizer, from a ledger that takes all documents as one batch."""
+    ledger = token_counts.TokenLedger(spark, scratch_path(spark, "token-ledger"))
+    ledger.commit("documents", read_table(spark, root, "documents"), _tokenizer(), TOKENIZER)
+    return ledger.totals()
+
+
+def token_sequences(spark: SparkSession, root: str) -> DataFrame:
+    """Write all documents as token-id sequences and describe each from the files read back."""
+    return encode_sequences(spark, read_table(spark, root, "documents"))
+
+
+def encode_sequences(spark: SparkSession, docs: DataFrame) -> DataFrame:
+    """Write ``docs`` as token-id sequences in a new folder of the shared scratch area and read them back."""
+    folder = scratch_path(spark, "token-sequences")
+    return token_files.read_documents(token_files.write_sequences(docs, folder, _tokenizer(), end_id=1), folder)
+
 
 def near_duplicate_groups(spark: SparkSession, root: str) -> DataFrame:
     """Fingerprint and near-duplicate group of every document."""

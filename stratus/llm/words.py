@@ -14,6 +14,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 #: Bytes of text worked on at once; temporary arrays take about 40 times that.
 CHUNK_BYTES = 2_000_000
@@ -47,7 +48,7 @@ def chunks(texts: pa.Array, limit: int = CHUNK_BYTES) -> Iterator[tuple[int, pa.
         texts = texts.combine_chunks()
     if not len(texts):
         return
-    ends = np.cumsum(np.nan_to_num(pa.compute.binary_length(texts).to_numpy(zero_copy_only=False)).astype(np.int64))
+    ends = np.cumsum(np.nan_to_num(pc.binary_length(texts).to_numpy(zero_copy_only=False)).astype(np.int64))
     at = 0
     while at < len(texts):
         before = ends[at - 1] if at else 0
@@ -61,7 +62,7 @@ def split_words(texts: pa.Array, table: np.ndarray = SPACED, nul_in_words: bool
 
     The NUL byte counts as part of a word if ``nul_in_words``.
     """
-    texts = pa.compute.fill_null(texts.cast(pa.large_binary()), b"")
+    texts = pc.fill_null(texts.cast(pa.large_binary()), b"")
     offsets = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset : texts.offset + len(texts) + 1]
     raw = np.frombuffer(texts.buffers()[2] or b"", np.uint8)[offsets[0] : offsets[-1]]
     offsets = offsets - offsets[0]
