@@ -5,8 +5,9 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from stratus.llm import simhash, token_counts, token_files
+from stratus.llm import mixing, simhash, token_counts, token_files
 from stratus.llm.tokens import read_tokenizer
 from stratus.session import scratch_path
 from stratus.sources.tables import read_table
@@ -14,6 +15,9 @@ from stratus.sources.tables import read_table
 #: Tokenizer of the token counts and sequence files, in the folder TOKENIZER_DIR names.
 TOKENIZER = "word_bpe_49k.json"
 
+#: Sources in the order of their names take these weights in turn.
+MIX_WEIGHTS = [5.0, 2.0, 1.0]
+
 
 def _tokenizer() -> str:
     return read_tokenizer(os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER))
@@ -26,6 +30,14 @@ def token_totals(spark: SparkSession, root: str) -> DataFrame:
     return ledger.totals()
 
 
+def source_mix(spark: SparkSession, root: str) -> DataFrame:
+    """Words each document gives to a mix in which sources weigh 5, 2 and 1 in turn."""
+    docs = read_table(spark, root, "documents").select("doc_id", "source", "text")
+    mixed = mixing.mix(docs, MIX_WEIGHTS)
+    taken = (F.col("n_copies") * F.col("size")).alias("taken")
+    return mixed.select("doc_id", "source", "size", "source_size", "target", taken)
+
+
 def token_sequences(spark: SparkSession, root: str) -> DataFrame:
     """Write all documents as token-id sequences and describe each from the files read back."""
     return encode_sequences(spark, read_table(spark, root, "documents"))
