@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stratus.llm import mixing, simhash, token_counts, token_files
+from stratus.llm import decontamination, mixing, simhash, token_counts, token_files
 from stratus.llm.tokens import read_tokenizer
 from stratus.session import scratch_path
 from stratus.sources.tables import read_table
@@ -49,6 +49,18 @@ def encode_sequences(spark: SparkSession, docs: DataFrame) -> DataFrame:
     return token_files.read_documents(token_files.write_sequences(docs, folder, _tokenizer(), end_id=1), folder)
 
 
+def benchmark_passages(spark: SparkSession, root: str) -> DataFrame:
+    """Words and benchmark items that every document shares with the benchmark, ten words at a time."""
+    return contamination(spark, read_table(spark, root, "documents"), root)
+
+
+def contamination(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
+    """Index ``docs`` in a new folder of the shared scratch area and look the benchmark up in it."""
+    folder = scratch_path(spark, "word-index")
+    index = decontamination.build_index(docs, folder)
+    return decontamination.find_passages(index, folder, read_table(spark, root, "benchmark"), window=10)
+
+
 def near_duplicate_groups(spark: SparkSession, root: str) -> DataFrame:
     """Fingerprint and near-duplicate group of every document."""
     return simhash.near_duplicates(read_table(spark, root, "documents"), shingle_words=4, max_bits=4)
