@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stratus.llm import decontamination, mixing, simhash, token_counts, token_files
+from stratus.llm import decontamination, mixing, quality, simhash, token_counts, token_files
 from stratus.llm.tokens import read_tokenizer
 from stratus.session import scratch_path
 from stratus.sources.tables import read_table
@@ -30,6 +30,11 @@ def token_totals(spark: SparkSession, root: str) -> DataFrame:
     return ledger.totals()
 
 
+def document_quality(spark: SparkSession, root: str) -> DataFrame:
+    """Form measures of every document and whether to keep it."""
+    return quality.judge(read_table(spark, root, "documents"))
+
+
 def source_mix(spark: SparkSession, root: str) -> DataFrame:
     """Words each document gives to a mix in which sources weigh 5, 2 and 1 in turn."""
     docs = read_table(spark, root, "documents").select("doc_id", "source", "text")
