@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stratus.llm import decontamination, mixing, quality, simhash, token_counts, token_files
+from stratus.llm import decontamination, mixing, personal_data, quality, simhash, token_counts, token_files
 from stratus.llm.tokens import read_tokenizer
 from stratus.session import scratch_path
 from stratus.sources.tables import read_table
@@ -35,6 +35,11 @@ def document_quality(spark: SparkSession, root: str) -> DataFrame:
     return quality.judge(read_table(spark, root, "documents"))
 
 
+def personal_data_spans(spark: SparkSession, root: str) -> DataFrame:
+    """Where personal data and words that give it away stand in every document."""
+    return personal_data.find_personal_data(read_table(spark, root, "documents")).drop("found")
+
+
 def source_mix(spark: SparkSession, root: str) -> DataFrame:
     """Words each document gives to a mix in which sources weigh 5, 2 and 1 in turn."""
     docs = read_table(spark, root, "documents").select("doc_id", "source", "text")
