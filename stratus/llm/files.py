@@ -5,6 +5,9 @@ from __future__ import annotations
 import re
 
 from pyarrow import fs
+from pyspark.sql import DataFrame
+
+from stratus.session import scratch_path
 
 
 def shared_folder(uri: str) -> tuple[fs.FileSystem, str]:
@@ -12,3 +15,14 @@ def shared_folder(uri: str) -> tuple[fs.FileSystem, str]:
     if re.match(r"(file:)?/", uri):
         return fs.LocalFileSystem(use_mmap=True), re.sub(r"^file:/+", "/", uri)
     return fs.FileSystem.from_uri(uri)
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` to a new folder of the shared scratch area and read it back.
+
+    Like a checkpoint, but the planner then knows the table's size, and so
+    broadcasts it in joins only if it is small.
+    """
+    path = scratch_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stratus.llm import decontamination, mixing, personal_data, quality, simhash, token_counts, token_files
+from stratus.llm import decontamination, line_dedup, mixing, personal_data, quality, simhash, token_counts, token_files
 from stratus.llm.tokens import read_tokenizer
 from stratus.session import scratch_path
 from stratus.sources.tables import read_table
@@ -30,6 +30,11 @@ def token_totals(spark: SparkSession, root: str) -> DataFrame:
     return ledger.totals()
 
 
+def line_repeats(spark: SparkSession, root: str) -> DataFrame:
+    """Lines of every document that repeat earlier ones, with up to two characters changed."""
+    return line_dedup.repeated_lines(read_table(spark, root, "documents"))
+
+
 def document_quality(spark: SparkSession, root: str) -> DataFrame:
     """Form measures of every document and whether to keep it."""
     return quality.judge(read_table(spark, root, "documents"))
