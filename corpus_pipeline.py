@@ -1,3 +1,64 @@
-"""Turns raw documents into training sequences, one stage after another."""
+"""Turns raw documents into training sequences, one stage after another.
 
-STAGES = []
+Every stage is ``f(spark, docs, root) -> DataFrame``.  What it returns is
+written as Parquet and read back as the next stage's documents, so a lost
+executor never costs more than the stage at hand.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from stratus.llm import mixing, quality, simhash
+from stratus.llm.files import stored
+from stratus.llm.queries import MIX_WEIGHTS, contamination, encode_sequences
+from stratus.sources.tables import read_table
+
+
+def _without(docs: DataFrame, rejected: DataFrame, name: str) -> DataFrame:
+    """``docs`` but for those whose doc_id is ``rejected``; documents without an id stay."""
+    return docs.join(stored(rejected.select("doc_id").distinct(), name), "doc_id", "left_anti").select(docs.columns)
+
+
+def good_documents(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
+    """Documents that the quality rules keep."""
+    return _without(docs, quality.judge(docs).where(~F.col("kept")), "poor-documents")
+
+
+def distinct_documents(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
+    """One document of every group of near duplicates, the one with the smallest id."""
+    groups = simhash.near_duplicates(docs, shingle_words=4, max_bits=4)
+    return _without(docs, groups.where("doc_id <> component_id"), "near-duplicates")
+
+
+def clean_documents(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
+    """Documents that hold no passage of the benchmark."""
+    return _without(docs, contamination(spark, docs, root).where("contaminated"), "contaminated-documents")
+
+
+def mixed_documents(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
+    """Documents as often as the mix of their sources takes them."""
+    return mixing.emitted(mixing.mix(docs, MIX_WEIGHTS)).select(docs.columns)
+
+
+def training_sequences(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
+    """Write the documents as sequences of token ids; a row for each document in them."""
+    return encode_sequences(spark, docs)
+
+
+STAGES = [
+    ("quality rules", good_documents),
+    ("near duplicates", distinct_documents),
+    ("benchmark decontamination", clean_documents),
+    ("source mix", mixed_documents),
+    ("token sequences", training_sequences),
+]
+
+
+def run(spark: SparkSession, root: str) -> DataFrame:
+    """Take the documents of ``root`` through all stages."""
+    docs = read_table(spark, root, "documents")
+    for name, stage in STAGES:
+        docs = stored(stage(spark, docs, root), name.replace(" ", "-"))
+    return docs
