@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stratus.llm import decontamination, line_dedup, mixing, personal_data, quality, simhash, token_counts, token_files
+from stratus.llm import decontamination, line_dedup, mixing, ngram_model, page_text, personal_data, quality, simhash, token_counts, token_files
 from stratus.llm.tokens import read_tokenizer
 from stratus.session import scratch_path
 from stratus.sources.tables import read_table
@@ -30,6 +30,19 @@ def token_totals(spark: SparkSession, root: str) -> DataFrame:
     return ledger.totals()
 
 
+def text_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Language-model scores of all documents, a seventh of which the model has not seen."""
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 7 == 2, F.lit(False))
+    docs = read_table(spark, root, "documents").select("doc_id", "text", held_out.alias("held_out"))
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return ngram_model.score_texts(docs, docs.where(~F.col("held_out")), scratch_path(spark, "ngram-model"), parts)
+
+
+def page_texts(spark: SparkSession, root: str) -> DataFrame:
+    """Main text of every web page."""
+    return page_text.extract_text(read_table(spark, root, "pages"))
+
+
 def line_repeats(spark: SparkSession, root: str) -> DataFrame:
     """Lines of every document that repeat earlier ones, with up to two characters changed."""
     return line_dedup.repeated_lines(read_table(spark, root, "documents"))
