@@ -18,6 +18,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
+from stratus.operators.quality import enforce
 from stratus.plans import backfill, current, gold, ingest, monitoring, reports, silver, streams
 from stratus.schemas import BRONZE
 from stratus.session import use_utc
@@ -85,6 +86,8 @@ def main(argv: list[str] | None = None) -> int:
             result.write.mode("overwrite").parquet(args.output)
         if args.show:
             result.show(args.show, truncate=False)
+        if args.job in ("silver_quality_gate", "quality_gated_gold_refresh"):
+            enforce(registry["silver_quality_gate"](spark, args.root))  # a broken rule fails the job
         return 0
     spark = _session(args.command)
     trigger = {"processingTime": args.trigger}

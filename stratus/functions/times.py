@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 # Accepted ISO-8601 shapes: date, 'T', hh:mm, then optionally :ss with an optional
 # fraction and an optional zone (Z or +hh:mm / -hh:mm).  A zone directly after
-# hh:mm is not accepted.
-ISO_TIMESTAMP_PATTERN = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}(:\d{2}(\.\d+)?(Z|[+-]\d{2}:\d{2})?)?$"
+# hh:mm is not accepted, nor is anything after the end, not even a line break.
+ISO_TIMESTAMP_PATTERN = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}(:\d{2}(\.\d+)?(Z|[+-]\d{2}:\d{2})?)?(?![\s\S])"
 
 
 def iso_text_to_utc(text: Column) -> Column:

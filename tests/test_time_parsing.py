@@ -53,3 +53,10 @@ def test_parser_agrees_with_python(spark, samples):
     got = {r.t: r.ts for r in df.select("t", iso_text_to_utc(F.col("t")).alias("ts")).collect()}
     for t in texts:
         assert got[t] == _expected(t), t
+
+
+def test_nothing_may_follow_the_time(spark):
+    from stratus.functions.times import iso_text_to_utc
+
+    texts = spark.createDataFrame([("2026-02-21T18:15\n",), ("2026-02-21T18:15 ",), ("2026-02-21T18:15",)], "t string")
+    assert [r[0] is None for r in texts.select(iso_text_to_utc(texts.t)).collect()] == [True, True, False]
