@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stratus.llm.tokens import TextEncoder
+from stratus.llm.tokens import encoder
 
 KEYS = ["source", "lang", "tokenizer"]
 _COUNTED = "doc_id long, source string, lang string, tokenizer string, n_tokens long, sign int, batch string"
@@ -29,9 +29,8 @@ def count_tokens(docs: DataFrame, tokenizer_json: str) -> DataFrame:
     """(doc_id, source, lang, n_tokens): tokens of every whole text; null texts have none."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = TextEncoder(tokenizer_json)
         for batch in batches:
-            _, counts = encoder.encode(batch.column(3))
+            _, counts = encoder(tokenizer_json).encode(batch.column(3))
             yield pa.record_batch([*batch.columns[:3], pa.array(counts)], names=["doc_id", "source", "lang", "n_tokens"])
 
     return docs.select("doc_id", "source", "lang", "text").mapInArrow(

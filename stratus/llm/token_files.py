@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stratus.llm.files import shared_folder
-from stratus.llm.tokens import TextEncoder
+from stratus.llm.tokens import encoder
 from stratus.session import materialize
 
 SEQUENCES_A_BATCH = 256
@@ -85,13 +85,12 @@ def write_sequences(docs: DataFrame, folder: str, tokenizer_json: str, end_id: i
             if not batch.num_rows:
                 continue
             if writer is None:
-                encoder = TextEncoder(tokenizer_json)
                 store.create_dir(root, recursive=True)
                 sink, listed = (store.open_output_stream(f"{path}{x}.arrow") for x in ("", "-documents"))
-                writer = SequenceWriter(sink, np.min_scalar_type(encoder.vocabulary - 1), length)
+                writer = SequenceWriter(sink, np.min_scalar_type(encoder(tokenizer_json).vocabulary - 1), length)
                 kinds = pa.schema([("doc_id", batch.column(0).type), ("start", pa.int64()), ("n_ids", pa.int64())])
                 index, start = pa.ipc.new_file(listed, kinds), 0
-            ids, counts = encoder.encode(batch.column(1))
+            ids, counts = encoder(tokenizer_json).encode(batch.column(1))
             writer.add(np.insert(ids, np.cumsum(counts), end_id))
             ends = start + np.cumsum(counts + 1)
             index.write_batch(pa.record_batch([batch.column(0), pa.array(ends - counts - 1), pa.array(counts + 1)], schema=kinds))

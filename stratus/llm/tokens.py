@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -83,5 +84,11 @@ class TextEncoder:
         return ids, np.diff(total[words.first])
 
 
+@lru_cache(maxsize=1)
+def encoder(tokenizer_json: str) -> TextEncoder:
+    """The encoder of this process, which keeps the words it knows from one task to the next."""
+    return TextEncoder(tokenizer_json)
+
+
 def sum_lists(lists: list[list[int]]) -> list[int]:
     return [x for part in lists for x in part]
