@@ -15,6 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stratus.llm.files import stored
 from stratus.session import materialize
 
 _LOCAL = "[A-Za-z0-9._%+-]"
@@ -67,22 +68,29 @@ def _words(text: str) -> str:
     return f"filter(split({text}, '[\\\\x20\\\\x09-\\\\x0D]+'), w -> w <> '')"
 
 
-def _revealing_terms(found: DataFrame, texts: DataFrame, beside: int, contexts: int, disclosed: float) -> DataFrame:
-    """(term): words that stand beside a protected value and tell nearly all about it."""
-    near = materialize(found.selectExpr("_key", "_text", "inline(_spans)").selectExpr(
-        "_key", "concat(kind, ':', value) AS entity",
-        f"concat(slice(reverse({_words('substr(_text, greatest(1, start - 99), least(start, 100))')}), 1, {beside}),"
-        f" slice({_words('substr(_text, end + 1, 100)')}, 1, {beside})) AS words",
-    ))
+def _surroundings(beside: int) -> str:
+    """Each span's value with the words next to it; words cut at the border of what is looked at are kept as they are."""
+    before = f"slice(reverse({_words('substr(_text, greatest(1, s.start - 99), least(s.start, 100))')}), 1, {beside})"
+    after = f"slice({_words('substr(_text, s.end + 1, 100)')}, 1, {beside})"
+    return f"transform(_spans, s -> struct(concat(s.kind, ':', s.value) AS entity, concat({before}, {after}) AS words))"
+
+
+def _revealing_terms(near: DataFrame, texts: DataFrame, contexts: int, disclosed: float) -> DataFrame:
+    """(term): words that stand beside a protected value and tell nearly all about it.
+
+    ``near`` has the surroundings of every value: _key, entity and words.
+    """
     entities = near.groupBy("entity").agg(F.count_distinct("_key").alias("n_entity"), F.count_distinct("words").alias("n"))
     often_seen = near.join(entities.where(F.col("n") >= contexts).drop("n"), "entity")
-    pairs = materialize(
+    pairs = stored(
         often_seen.withColumn("term", F.explode(F.array_distinct("words")))
         .groupBy("entity", "n_entity", "term").agg(F.count_distinct("_key").alias("n_both"), F.count_distinct("words").alias("n"))
-        .where(F.col("n") >= contexts)
+        .where(F.col("n") >= contexts),
+        "beside-personal-data",
     )
     total = texts.count()
-    often = _term_texts(texts, pairs).groupBy("term").agg(F.count("*").alias("n_term"))
+    words = texts.select(F.explode(F.array_distinct(F.expr(_words("_text")))).alias("term"))
+    often = words.groupBy("term").agg(F.count("*").alias("n_term"))
     told = F.log(total * F.col("n_both") / (F.col("n_entity") * F.col("n_term"))) / F.log(total / F.col("n_entity"))
     return pairs.join(often, "term").where((F.col("n_entity") < total) & (told >= disclosed)).select("term").distinct()
 
@@ -109,12 +117,11 @@ def find_personal_data(docs: DataFrame, beside: int = 5, contexts: int = 3, disc
     found = texts.withColumn("_spans", F.expr(f"CAST(array() AS {_SPANS})"))
     for kind, (name, pattern) in enumerate(PATTERNS.items()):
         found = _find(found, kind, F.lit(pattern), _VALID[name])
-    base = materialize(found.select("doc_id", "_key", F.array_sort("_spans").alias("_spans")))
-    distinct = base.where("size(_spans) > 0").groupBy("_key").agg(F.first("_spans").alias("_spans"))
-    with_data = texts.join(distinct, "_key").select("_key", "_text", "_spans")
-    terms = materialize(_revealing_terms(with_data, texts, beside, contexts, disclosed))
+    near = F.expr(_surroundings(beside)).alias("_near")
+    base = materialize(found.select("doc_id", "_key", F.array_sort("_spans").alias("_spans"), near))
+    terms = stored(_revealing_terms(base.selectExpr("_key", "inline(_near)"), texts, contexts, disclosed), "revealing-terms")
 
-    told = _term_texts(texts, terms).distinct()
+    told = stored(_term_texts(texts, terms).distinct(), "texts-with-revealing-terms")
     whole = F.concat(F.lit(r"(?<![^\x20\x09-\x0D])\Q"), "term", F.lit(r"\E(?![^\x20\x09-\x0D])"))
     placed = _find(texts.join(told, "_key").withColumn("_spans", F.expr(f"CAST(array() AS {_SPANS})")), len(PATTERNS), whole)
     extra = placed.groupBy("_key").agg(F.array_distinct(F.flatten(F.collect_set("_spans"))).alias("_more"))
