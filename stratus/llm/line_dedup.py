@@ -13,8 +13,6 @@ All steps are DataFrame expressions.
 
 from __future__ import annotations
 
-from string import ascii_lowercase
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -22,10 +20,15 @@ from stratus.llm.components import components
 from stratus.llm.files import stored
 
 
+#: Letters whose counts are compared before lines are measured; more would cost more than they save.
+_COUNTED = "aeinorst udhl"
+
+
 def _segment(length: str, i: int, edits: int, shift: int = 0) -> str:
     """Key of segment ``i`` of a line of ``length``, looked for ``shift`` places further on."""
     start, end = f"({i} * ({length}) DIV {edits + 1})", f"({i + 1} * ({length}) DIV {edits + 1})"
-    return f"xxhash64({length}, {i}, substr(line, int({start}) + {1 + shift}, int({end} - {start})))"
+    # 48 bits tell segments apart well enough, as lines that meet are measured anyway.
+    return f"shiftrightunsigned(xxhash64({length}, {i}, substr(line, int({start}) + {1 + shift}, int({end} - {start}))), 16)"
 
 
 def _segments(edits: int) -> str:
@@ -45,13 +48,13 @@ def _substrings(edits: int) -> str:
 
 def _letters() -> str:
     """A bit for each letter that occurs an odd number of times; an edit changes two at most."""
-    odd = (f"shiftleft((octet_length(line) - octet_length(replace(line, '{c}', ''))) & 1, {i})" for i, c in enumerate(ascii_lowercase))
+    odd = (f"shiftleft((octet_length(line) - octet_length(replace(line, '{c}', ''))) & 1, {i})" for i, c in enumerate(_COUNTED))
     return " | ".join(odd)
 
 
 def similar_lines(lines: DataFrame, edits: int = 2) -> DataFrame:
-    """Pairs (a, b) of ``id`` whose different ``line`` are within ``edits`` edits; ``lines`` has each line once."""
-    sized = lines.select("id", "line", F.length("line").alias("size"), F.expr(_letters()).alias("letters"))
+    """Pairs (a, b) of ``id`` whose different ``line`` are within ``edits`` edits; ``lines`` has each line once, with its ``letters``."""
+    sized = lines.select("id", "line", F.length("line").alias("size"), "letters")
     index = sized.select("id", "letters", F.explode(F.expr(_segments(edits))).alias("key")).alias("l")
     probes = sized.select("id", "letters", F.explode(F.expr(_substrings(edits))).alias("key")).alias("r")
     possible = F.expr(f"l.key = r.key AND l.id <> r.id AND bit_count(l.letters ^ r.letters) <= {2 * edits}")
@@ -81,13 +84,15 @@ def repeated_lines(docs: DataFrame, edits: int = 2, least_length: int = 40) -> D
     compared = F.when(F.length("line") >= least_length, F.col("line")).alias("line")
     distinct = stored(
         each.groupBy("id").agg(F.min(F.struct("doc_id", "place", compared)).alias("first"), F.count("*").alias("n"))
-        .select("id", F.struct("first.doc_id", "first.place").alias("first"), "first.line", "n"),
+        .select("id", F.struct("first.doc_id", "first.place").alias("first"), "first.line", "n")
+        .withColumn("letters", F.expr(_letters())).withColumnsRenamed({"id": "hash"})
+        .withColumn("id", F.monotonically_increasing_id()),  # small numbers take less room in the join than hashes
         "distinct-lines",
     )
-    roots = components(similar_lines(distinct.where("line IS NOT NULL").select("id", "line"), edits))
-    grouped = distinct.join(roots, F.col("id") == F.col("node"), "left").select("id", "first", "n", F.coalesce("root", "id").alias("root"))
+    roots = components(similar_lines(distinct.where("line IS NOT NULL").select("id", "line", "letters"), edits))
+    grouped = distinct.join(roots, F.col("id") == F.col("node"), "left").select("hash", "first", "n", F.coalesce("root", "id").alias("root"))
     kept = grouped.groupBy("root").agg(F.min("first").alias("kept"), F.sum("n").alias("n")).where("n > 1").drop("n")
-    again = stored(grouped.select("id", "root").join(kept, "root").select("id", "kept"), "repeated-lines")
+    again = stored(grouped.select("hash", "root").join(kept, "root").select(F.col("hash").alias("id"), "kept"), "repeated-lines")
     places = each.join(again, "id").where(~F.struct("doc_id", "place").eqNullSafe(F.col("kept"))).groupBy("doc_id").agg(
         F.sort_array(F.collect_set("place")).alias("repeated")
     )
