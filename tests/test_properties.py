@@ -1,6 +1,7 @@
 """Round trips and invariants across the layers."""
 
 import datetime as dt
+import hashlib
 import json
 
 from pyspark.sql import functions as F
@@ -12,30 +13,31 @@ from stratus.operators.rollup import hourly_rollup
 from stratus.schemas import ARCHIVE_RESPONSE, CURRENT_RESPONSE, LOCATION, MEASURE_COLUMNS, SILVER_COLUMNS
 from stratus.sources.tables import read_table
 
-CATALOG = [("sao_jose_dos_campos", "São José dos Campos", -23.1896, -45.8841)]
-REQUESTED = dt.datetime(2026, 9, 13, 18, 5, 4, 123456)
+# Made up for these tests.
+CATALOG = [("vale_do_vento", "Vale do Vento", 41.5, -8.25)]
+REQUESTED = dt.datetime(2026, 4, 5, 6, 51, 4, 123456)
 
 
 def _current(spark, body):
-    return spark.createDataFrame([("sao_jose_dos_campos", REQUESTED, 1, 200, json.dumps(body), None)], CURRENT_RESPONSE)
+    return spark.createDataFrame([("vale_do_vento", REQUESTED, 1, 200, json.dumps(body), None)], CURRENT_RESPONSE)
 
 
 def test_event_from_current_response(spark):
     locations = spark.createDataFrame(CATALOG, LOCATION)
-    events = normalize_current(_current(spark, {"current": {"time": "2026-09-13T18:00", "temperature_2m": 22.0}}), locations)
+    events = normalize_current(_current(spark, {"current": {"time": "2026-04-05T06:45", "temperature_2m": -6.75}}), locations)
     e = events.first()
-    assert e.event_id == "336061666bf8ee41cf21c3ea5e7f6bbe8cbca4a8629db88f6836df4df9334b86"
-    assert (e.city, e.key, e.display_name, e.observed_at) == ("sao_jose_dos_campos",) * 2 + ("São José dos Campos", "2026-09-13T18:00")
-    assert e.temperature_c == 22.0 and [getattr(e, m) for m in MEASURE_COLUMNS[1:]] == [None] * 9
-    assert e.collected_at == "2026-09-13T18:05:04.123456+00:00"
+    assert e.event_id == hashlib.sha256(b"vale_do_vento|2026-04-05T06:45").hexdigest()
+    assert (e.city, e.key, e.display_name, e.observed_at) == ("vale_do_vento",) * 2 + ("Vale do Vento", "2026-04-05T06:45")
+    assert e.temperature_c == -6.75 and [getattr(e, m) for m in MEASURE_COLUMNS[1:]] == [None] * 9
+    assert e.collected_at == "2026-04-05T06:51:04.123456+00:00"
 
 
 def test_current_and_archive_give_the_same_id(spark):
     locations = spark.createDataFrame(CATALOG, LOCATION)
-    current = normalize_current(_current(spark, {"current": {"time": "2026-09-13T18:00"}}), locations).first()
-    hourly = {"time": ["2026-09-13T18:00"], **{k: None for k in ARCHIVE_RESPONSE["hourly"].dataType.fieldNames() if k != "time"}}
+    current = normalize_current(_current(spark, {"current": {"time": "2026-04-05T06:45"}}), locations).first()
+    hourly = {"time": ["2026-04-05T06:45"], **{k: None for k in ARCHIVE_RESPONSE["hourly"].dataType.fieldNames() if k != "time"}}
     archive = spark.createDataFrame(
-        [("sao_jose_dos_campos", "2026-09-13", "2026-09-13", REQUESTED, 200, None, 0.0, 0.0, hourly)], ARCHIVE_RESPONSE
+        [("vale_do_vento", "2026-04-05", "2026-04-05", REQUESTED, 200, None, 0.0, 0.0, hourly)], ARCHIVE_RESPONSE
     )
     row = unnest_hourly(usable_responses(archive, locations)).first()
     assert row.event_id == current.event_id
@@ -43,7 +45,7 @@ def test_current_and_archive_give_the_same_id(spark):
 
 def test_encode_land_parse_round_trip(spark):
     locations = spark.createDataFrame(CATALOG, LOCATION)
-    body = {"current": {"time": "2026-09-13T18:00", "temperature_2m": -3.5, "weather_code": 61, "rain": "n/a"}}
+    body = {"current": {"time": "2026-04-05T06:45", "temperature_2m": -3.5, "weather_code": 61, "rain": "n/a"}}
     events = normalize_current(_current(spark, body), locations)
     messages = encode_message(events).select(
         "key", "value", F.lit("t").alias("topic"), F.lit(0).alias("partition"), F.lit(7).cast("long").alias("offset"),
@@ -55,7 +57,7 @@ def test_encode_land_parse_round_trip(spark):
     parsed = parse_payload(bronze).first()
     e = events.first()
     assert parsed.parsed and parsed.event_id == e.event_id and parsed.city == e.city
-    assert parsed.observed_at == dt.datetime(2026, 9, 13, 18, 0)
+    assert parsed.observed_at == dt.datetime(2026, 4, 5, 6, 45)
     assert parsed.collected_at == REQUESTED
     assert [getattr(parsed, m) for m in MEASURE_COLUMNS] == [getattr(e, m) for m in MEASURE_COLUMNS]
 
