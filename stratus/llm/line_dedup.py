@@ -20,8 +20,8 @@ from stratus.llm.components import components
 from stratus.llm.files import stored
 
 
-#: Letters whose counts are compared before lines are measured; more would cost more than they save.
-_COUNTED = "aeinorst udhl"
+#: Characters whose counts are compared before lines are measured.
+_COUNTED = "abcdefghijklmnopqrstuvwxyz "
 
 
 def _segment(length: str, i: int, edits: int, shift: int = 0) -> str:
@@ -47,9 +47,11 @@ def _substrings(edits: int) -> str:
 
 
 def _letters() -> str:
-    """A bit for each letter that occurs an odd number of times; an edit changes two at most."""
-    odd = (f"shiftleft((octet_length(line) - octet_length(replace(line, '{c}', ''))) & 1, {i})" for i, c in enumerate(_COUNTED))
-    return " | ".join(odd)
+    """How often each letter occurs, modulo 4, in Gray code: one more or less changes one bit, so an edit changes two at most."""
+    # 180 holds the codes of 0 to 3, two bits each.
+    count = "(octet_length(line) - octet_length(replace(line, '{}', '')))"
+    codes = (f"shiftleft(long(shiftright(180, 2 * ({count.format(c)} & 3)) & 3), {2 * i})" for i, c in enumerate(_COUNTED))
+    return " | ".join(codes)
 
 
 def similar_lines(lines: DataFrame, edits: int = 2) -> DataFrame:
