@@ -2,17 +2,18 @@
 
 from stratus.functions.ids import event_id
 from stratus.functions.measures import null_to_zero, out_of_range, safe_element
-from stratus.functions.payload import is_json_object, parse_event_json
+from stratus.functions.payload import number, text, with_object
 from stratus.functions.times import hour_bucket, iso_text_to_utc, utc_iso_text
 
 __all__ = [
     "event_id",
     "hour_bucket",
-    "is_json_object",
+    "number",
     "iso_text_to_utc",
     "null_to_zero",
     "out_of_range",
-    "parse_event_json",
+    "text",
+    "with_object",
     "safe_element",
     "utc_iso_text",
 ]

@@ -1,46 +1,35 @@
-"""Schema-directed parsing of event JSON payloads."""
+"""Strict reading of JSON objects: a field counts only if it has the type asked for."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
 
-from stratus.schemas import EVENT_JSON
 
-MALFORMED = "_malformed"
+def with_object(rows: DataFrame, raw: Column, fields: str, name: str) -> DataFrame:
+    """Append ``name``: the ``fields`` of the JSON object in ``raw``, NULL unless ``raw`` is exactly one object.
 
-_EVENT_WITH_MALFORMED = StructType(EVENT_JSON.fields + [StructField(MALFORMED, StringType(), True)])
-_JSON_OPTIONS = {
-    "mode": "PERMISSIVE",
-    "allowSingleQuotes": "true",
-    "columnNameOfCorruptRecord": MALFORMED,
-}
+    ``fields`` is a struct type whose leaves are variants, to be read with
+    ``text`` and ``number``.  Single quotes are allowed and other fields ignored.
 
-
-def parse_event_json(raw: Column, schema: StructType = _EVENT_WITH_MALFORMED) -> Column:
-    """Parse ``raw`` against the event schema, leniently.
-
-    Fields are read by name and extra ones ignored.  A field that is absent,
-    null or of the wrong type (a measure sent as text) is NULL while the rest
-    of the record survives.  The ``_malformed`` field holds the raw text
-    whenever anything in the record did not fit.
+    The JSON is parsed once per row: the result is pinned by a generator, so
+    that later filters cannot copy the parse into themselves.
     """
-    return F.from_json(raw, schema, _JSON_OPTIONS)
+    # In an array that ends with a null, anything beside the object is an error or one more element.
+    parsed = F.from_json(F.concat(F.lit("["), raw, F.lit(",null]")), f"array<{fields}>", {"allowSingleQuotes": "true"})
+    once = rows.select("*", F.inline(F.array(F.struct(parsed.alias(name)))))
+    values = F.col(name)
+    alone = (F.size(values) == 2) & F.get(values, F.lit(1)).isNull()
+    return once.withColumn(name, F.when(alone, F.get(values, F.lit(0))))
 
 
-def is_json_object(raw: Column, parsed: Column) -> Column:
-    """True when ``raw`` is one JSON object (single quotes allowed).
+def text(value: Column) -> Column:
+    """The variant ``value`` if it is text, else NULL."""
+    return F.when(F.schema_of_variant(value) == "STRING", F.try_variant_get(value, "$", "string"))
 
-    The text must end with the object's closing brace (the parser itself
-    stops after the first value and would accept trailing text).  A record
-    that parsed without complaint is then an object.  Only records the
-    parser flagged (mistyped fields, arrays, truncated text, HTML) are looked
-    at a second time, to tell a mistyped object from a non-object.
-    """
-    closes = F.trim(raw, F.lit(" \t\r\n")).endswith("}")
-    return (
-        F.when(parsed.isNull() | ~closes, F.lit(False))
-        .when(parsed.getField(MALFORMED).isNull(), F.lit(True))
-        .otherwise(F.json_object_keys(raw).isNotNull())
-    )
+
+def number(value: Column) -> Column:
+    """The variant ``value`` as a double if it is a number, else NULL."""
+    kind = F.schema_of_variant(value)
+    numeric = (kind == "BIGINT") | (kind == "DOUBLE") | kind.startswith("DECIMAL")
+    return F.when(numeric, F.try_variant_get(value, "$", "double"))

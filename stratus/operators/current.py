@@ -6,8 +6,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stratus.functions.ids import event_id
+from stratus.functions.payload import number, text, with_object
 from stratus.functions.times import utc_iso_text
-from stratus.schemas import CURRENT_BODY, MEASURES
+from stratus.schemas import MEASURES
 
 EVENT_FIELDS: list[str] = [
     "event_id",
@@ -20,14 +21,19 @@ EVENT_FIELDS: list[str] = [
 ] + [silver for silver, _ in MEASURES]
 
 
-def parse_body(body: Column) -> Column:
-    """The ``current`` block of a response body; NULL when the body is not a JSON object."""
-    return F.from_json(body, CURRENT_BODY, {"mode": "PERMISSIVE"})
+#: The part of a response body that is read.
+_BODY = f"struct<current: struct<{', '.join(f'{name}: variant' for name in ['time', *(api for _, api in MEASURES)])}>>"
 
 
-def usable_body(status: Column, parsed: Column) -> Column:
+def with_current(responses: DataFrame) -> DataFrame:
+    """Append ``_current``, the body's block of that name, and ``_time``, its time if that is text."""
+    parsed = with_object(responses, F.col("body"), _BODY, "_body")
+    return parsed.withColumn("_current", F.col("_body.current")).withColumn("_time", text(F.col("_current.time")))
+
+
+def usable() -> Column:
     """A 200 answer whose body holds ``current.time``."""
-    return F.coalesce((status == 200) & parsed.getField("current").getField("time").isNotNull(), F.lit(False))
+    return F.coalesce((F.col("status") == 200) & F.col("_time").isNotNull(), F.lit(False))
 
 
 def normalize_current(responses: DataFrame, locations: DataFrame, collected_at: Column | None = None) -> DataFrame:
@@ -41,20 +47,18 @@ def normalize_current(responses: DataFrame, locations: DataFrame, collected_at:
     catalog = locations.select(
         F.col("name").alias("location"), "display_name", F.col("latitude").cast("double"), F.col("longitude").cast("double")
     )
-    parsed = responses.select("*", parse_body(F.col("body")).alias("_b"))
-    good = parsed.filter(usable_body(F.col("status"), F.col("_b"))).join(catalog, "location")
-    current = F.col("_b.current")
+    good = with_current(responses).filter(usable()).join(catalog, "location")
     clock = collected_at if collected_at is not None else F.col("requested_at")
     return good.select(
         F.col("location").alias("key"),
-        event_id(F.col("location"), current.getField("time")).alias("event_id"),
+        event_id(F.col("location"), F.col("_time")).alias("event_id"),
         F.col("location").alias("city"),
         "display_name",
         "latitude",
         "longitude",
-        current.getField("time").alias("observed_at"),
+        F.col("_time").alias("observed_at"),
         utc_iso_text(clock).alias("collected_at"),
-        *[current.getField(api).cast("double").alias(silver) for silver, api in MEASURES],
+        *[number(F.col(f"_current.{api}")).alias(silver) for silver, api in MEASURES],
     )
 
 
@@ -68,12 +72,11 @@ def fetch_failures(responses: DataFrame) -> DataFrame:
     """Per location: attempts, successes, timeouts, HTTP errors, give-ups and usable answers."""
     status = F.col("status")
     failed = status.isNull() | (status != 200)
-    parsed = responses.select("location", "attempt", "status", parse_body(F.col("body")).alias("_b"))
-    return parsed.groupBy("location").agg(
+    return with_current(responses).groupBy("location").agg(
         F.count(F.lit(1)).alias("attempts"),
         F.count_if(status == 200).alias("successes"),
         F.count_if(status.isNull()).alias("timeouts"),
         F.count_if(status.isNotNull() & (status != 200)).alias("http_errors"),
         F.count_if(failed & (F.col("attempt") == 3)).alias("gave_up"),
-        F.count_if(usable_body(status, F.col("_b"))).alias("usable"),
+        F.count_if(usable()).alias("usable"),
     )

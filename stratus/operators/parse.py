@@ -4,13 +4,15 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
-from stratus.functions.payload import is_json_object, parse_event_json
+from stratus.functions.payload import number, text, with_object
 from stratus.operators.dedup import drop_rare_copies
 from stratus.functions.times import iso_text_to_utc
 from stratus.schemas import EVENT_JSON, MEASURE_COLUMNS, RECORD_KEY, SILVER_COLUMNS
 
 REQUIRED_KEYS: list[str] = ["event_id", "city", "observed_at"]
+_EVENT = f"struct<{', '.join(f'{name}: variant' for name in EVENT_JSON.fieldNames())}>"
 
 
 def bronze_envelope(messages: DataFrame, landed_at: Column | None = None) -> DataFrame:
@@ -33,26 +35,19 @@ def parse_payload(bronze: DataFrame, keep: list[str] | None = None, keep_time_te
 
     Adds ``parsed`` (the payload is one JSON object), the 17 event fields with
     ``observed_at``/``collected_at`` as UTC timestamps, and ``observation_date``.
-    Rows whose payload is not an object keep NULL fields.  Columns listed in
+    Rows whose payload is not an object have NULL fields, and so has a field of
+    another type than its column.  Columns listed in
     ``keep`` are carried through from Bronze.  With ``keep_time_text`` the raw
     ``observed_at`` text is kept as ``observed_at_text``.
-
-    The JSON is parsed once per row: the parse result is pinned by a generator
-    so later filters on parsed fields cannot copy the parse into themselves.
     """
     keep = list(keep or [])
-    raw = F.col("raw_payload")
-    staged = bronze.select(*keep, raw.alias("_raw")).select(
-        *keep, "_raw", F.inline(F.array(F.struct(parse_event_json(F.col("_raw")).alias("_event"))))
-    )
-    staged = staged.withColumn("_object", is_json_object(F.col("_raw"), F.col("_event")))
+    staged = with_object(bronze.select(*keep, F.col("raw_payload").alias("_raw")), F.col("_raw"), _EVENT, "_event")
     event = F.col("_event")
-    object_flag = F.col("_object")
-    fields = {name: F.when(object_flag, event.getField(name)) for name in EVENT_JSON.fieldNames()}
+    fields = {f.name: (text if f.dataType == StringType() else number)(event.getField(f.name)) for f in EVENT_JSON.fields}
     observed = iso_text_to_utc(fields["observed_at"])
     out = [
         *keep,
-        object_flag.alias("parsed"),
+        event.isNotNull().alias("parsed"),
         fields["event_id"].alias("event_id"),
         fields["city"].alias("city"),
         fields["display_name"].alias("display_name"),

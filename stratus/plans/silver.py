@@ -9,8 +9,8 @@ from stratus.operators.dedup import earliest_copy_per_event
 from stratus.operators.parse import observation_candidates, to_silver_columns
 from stratus.operators.quality import quality_gate, quality_profile
 from stratus.schemas import SILVER
-from stratus.session import scratch_path
-from stratus.sources.tables import read_table, spread
+from stratus.session import materialize, scratch_path
+from stratus.sources.tables import read_table
 
 
 def rebuild_silver(bronze: DataFrame) -> DataFrame:
@@ -43,10 +43,23 @@ def read_silver(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(SILVER).parquet(path).select(*SILVER.fieldNames())
 
 
+def recover_late(bronze: DataFrame, silver: DataFrame, path: str) -> DataFrame:
+    """Append to the Silver files at ``path`` every observation of ``bronze`` that ``silver`` lacks; returns those rows.
+
+    The stream drops what arrives behind its watermark, but Bronze still has
+    it.  ``path`` must not be the stream's own folder: the stream keeps a log
+    of its files there, and readers see no others.
+    """
+    missing = rebuild_silver(bronze).join(silver.select("event_id"), "event_id", "left_anti")
+    late = materialize(missing.select(*SILVER.fieldNames()))
+    write_silver(late, path, mode="append")
+    return late
+
+
 def silver_rebuild_batch(spark: SparkSession, root: str) -> DataFrame:
     """Rebuild Silver from all of Bronze and overwrite a date-partitioned Silver table."""
     path = scratch_path(spark, "silver-rebuild")
-    write_silver(rebuild_silver(spread(read_table(spark, root, "bronze_weather"))), path)
+    write_silver(rebuild_silver(read_table(spark, root, "bronze_weather")), path)
     return read_silver(spark, path)
 
 

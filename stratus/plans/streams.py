@@ -16,9 +16,9 @@ from stratus.plans.gold import seeded_gold, refresh_gold
 from stratus.plans.silver import read_silver, rebuild_silver, write_silver
 from stratus.schemas import BRONZE
 from stratus.session import scratch_path
-from stratus.sources.tables import read_table, spread, table_path
+from stratus.sources.tables import read_table, table_path
 from stratus.streaming.bronze import bronze_stream_query
-from stratus.streaming.silver import rows_dropped_by_watermark, silver_stream_query
+from stratus.streaming.silver import await_late_rows, silver_stream_query
 from stratus.streaming.sources import message_stream, table_stream
 
 log = logging.getLogger(__name__)
@@ -34,8 +34,7 @@ def land_topic(spark: SparkSession, topic_path: str, bronze_path: str, checkpoin
 def clean_bronze(spark: SparkSession, bronze_path: str, silver_path: str, checkpoint: str) -> int:
     """Clean all available Bronze files into Silver and stop; returns rows dropped behind the watermark."""
     query = silver_stream_query(table_stream(spark, bronze_path, BRONZE), silver_path, checkpoint, ONCE)
-    query.awaitTermination()
-    dropped = rows_dropped_by_watermark(query)
+    dropped = await_late_rows(query)
     log.info("silver stream dropped %d rows behind the watermark", dropped)
     return dropped
 
@@ -75,7 +74,7 @@ def medallion_refresh(spark: SparkSession, root: str) -> DataFrame:
     """
     landed = scratch_path(spark, "bronze")
     land_topic(spark, table_path(root, "topic_messages"), landed, scratch_path(spark, "bronze-checkpoint"))
-    bronze = spread(read_table(spark, root, "bronze_weather").unionByName(read_bronze(spark, landed)))
+    bronze = read_table(spark, root, "bronze_weather").unionByName(read_bronze(spark, landed))
     appended = scratch_path(spark, "silver-appended")
     write_silver(rebuild_silver(bronze), appended, mode="append")
     stored = read_table(spark, root, "silver_weather").drop("source_file")

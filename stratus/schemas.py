@@ -153,20 +153,6 @@ CURRENT_RESPONSE = StructType(
     )
 )
 
-# Only the part of a current-conditions body that is read.
-CURRENT_BODY = StructType(
-    [
-        StructField(
-            "current",
-            StructType(
-                _fields(("time", StringType()))
-                + _fields(*[(api, DoubleType()) for _, api in MEASURES])
-            ),
-            True,
-        )
-    ]
-)
-
 HOURLY = StructType(
     _fields(("time", ArrayType(StringType())))
     + _fields(
@@ -204,7 +190,6 @@ TABLE_SCHEMAS: dict[str, StructType] = {
 __all__ = [
     "ARCHIVE_RESPONSE",
     "BRONZE",
-    "CURRENT_BODY",
     "CURRENT_RESPONSE",
     "EVENT_JSON",
     "GOLD",

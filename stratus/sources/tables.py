@@ -59,21 +59,3 @@ def load_locations(spark: SparkSession, path: str) -> DataFrame:
     if empty:
         raise EmptyCatalogError(f"location catalog at {path} has no location")
     return catalog.select("name", "display_name", F.col("latitude").cast("double"), F.col("longitude").cast("double"))
-
-
-def spread(df: DataFrame, tasks: int | None = None) -> DataFrame:
-    """Give a batch input read from few file splits at least ``tasks`` partitions.
-
-    Used before CPU-heavy per-row work such as JSON parsing.  A table held in
-    one large row group is read by a single task; spreading it round-robin
-    lets every core parse.  Inputs already split at least that finely (any
-    large table) are returned unchanged, without a shuffle.
-    """
-    if df.isStreaming:
-        return df
-    try:
-        tasks = tasks or df.sparkSession.sparkContext.defaultParallelism
-        splits = df.rdd.getNumPartitions()
-    except Exception:  # sessions without RDD access (Spark Connect) keep the input as read
-        return df
-    return df if splits >= tasks else df.repartition(tasks)

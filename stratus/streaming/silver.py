@@ -62,11 +62,16 @@ def silver_stream_query(
     return writer.start()
 
 
-def rows_dropped_by_watermark(query: StreamingQuery) -> int:
-    """Rows the query's stateful operator dropped behind the watermark, over its recent progress."""
-    total = 0
-    for progress in query.recentProgress:
-        for op in progress.get("stateOperators", []) if isinstance(progress, dict) else progress.stateOperators:
-            value = op.get("numRowsDroppedByWatermark", 0) if isinstance(op, dict) else op.numRowsDroppedByWatermark
-            total += int(value or 0)
-    return total
+def await_late_rows(query: StreamingQuery) -> int:
+    """Wait for ``query`` to end; returns the rows its stateful operator dropped behind the watermark.
+
+    Spark keeps only the latest progress reports, so they are gathered while the query runs.
+    """
+    late: dict[int, int] = {}
+    ended = False
+    while not ended:
+        ended = query.awaitTermination(1)
+        for report in query.recentProgress:
+            dropped = sum(state.numRowsDroppedByWatermark for state in report.stateOperators)
+            late[report.batchId] = max(dropped, late.get(report.batchId, 0))
+    return sum(late.values())

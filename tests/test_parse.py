@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from stratus.functions.ids import event_id
 from stratus.operators.parse import bronze_rejects, observation_candidates, parse_payload
-from stratus.plans.silver import rebuild_silver
+from stratus.plans.silver import read_silver, rebuild_silver, recover_late
 from stratus.schemas import BRONZE
 
 T0 = dt.datetime(2026, 2, 1, 12, 0)
@@ -84,6 +84,31 @@ def test_lenient_fields_and_objects(spark):
     assert not rows[8].parsed and rows[8].event_id is None and rows[9].parsed
 
 
+def test_only_fields_of_the_right_type_count(spark):
+    # Made-up payloads with mistyped fields, or with more than one object.
+    payloads = [
+        _event(event_id=12, city={"name": "x"}, temperature_c="NaN", rain_mm=True, latitude=7),
+        _event() + _event(),
+        _event() + "," + _event(),
+        _event() + "] {}",
+        "null",
+    ]
+    first, *others = parse_payload(_bronze(spark, payloads), keep=["kafka_offset"]).orderBy("kafka_offset").collect()
+    assert first.parsed and first.display_name == "Sao Paulo" and first.latitude == 7.0
+    assert [first.event_id, first.city, first.temperature_c, first.rain_mm] == [None] * 4
+    assert not any(row.parsed or row.city for row in others)
+
+
+def test_late_observations_are_recovered_once(spark, tmp_path):
+    bronze = _bronze(spark, [_event(), _event(observed="2026-02-01T13:00"), _event(observed="2026-02-01T13:00"), "not json"])
+    silver = rebuild_silver(bronze.where("kafka_offset = 0"))
+    path = str(tmp_path / "recovered")
+    late = recover_late(bronze, silver, path)
+    assert [row.observed_at.hour for row in late.collect()] == [13]
+    assert recover_late(bronze, silver.unionByName(read_silver(spark, path)), path).count() == 0
+    assert read_silver(spark, path).count() == 1
+
+
 def test_rejects_reasons_first_applies(spark):
     payloads = [
         _event(),

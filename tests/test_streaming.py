@@ -6,7 +6,7 @@ import json
 from stratus.plans.silver import read_silver
 from stratus.schemas import BRONZE
 from stratus.session import scratch_path
-from stratus.streaming.silver import rows_dropped_by_watermark, silver_stream_query
+from stratus.streaming.silver import await_late_rows, silver_stream_query
 from stratus.streaming.sources import table_stream
 
 
@@ -35,8 +35,7 @@ def test_watermark_and_dedup_across_batches(spark):
             offset += 1
         spark.createDataFrame(rows, BRONZE).coalesce(1).write.parquet(f"{source}/batch={i}")
         query = silver_stream_query(table_stream(spark, source, BRONZE), silver, checkpoint, {"availableNow": True})
-        query.awaitTermination()
-        dropped.append(rows_dropped_by_watermark(query))
+        dropped.append(await_late_rows(query))
         ids = {r.event_id for r in read_silver(spark, silver).collect()}
         assert ids - seen == expected_new[i]
         seen = ids
