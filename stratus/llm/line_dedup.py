@@ -50,7 +50,7 @@ def _letters() -> str:
     """How often each letter occurs, modulo 4, in Gray code: one more or less changes one bit, so an edit changes two at most."""
     # 180 holds the codes of 0 to 3, two bits each.
     count = "(octet_length(line) - octet_length(replace(line, '{}', '')))"
-    codes = (f"shiftleft(long(shiftright(180, 2 * ({count.format(c)} & 3)) & 3), {2 * i})" for i, c in enumerate(_COUNTED))
+    codes = (f"shiftleft(bigint(shiftright(180, 2 * ({count.format(c)} & 3)) & 3), {2 * i})" for i, c in enumerate(_COUNTED))
     return " | ".join(codes)
 
 
