@@ -55,10 +55,13 @@ def find(stored: list[np.ndarray], keys: np.ndarray) -> np.ndarray:
     while len(row):
         going = at < end
         row, low, at, end = row[going], low[going], at[going], end[going]
-        bit = at * int(width)
+        middle = (at + end) // 2
+        bit = middle * int(width)
         word, shift = bit // 64, (bit % 64).astype(np.uint64)
         value = (lower[word] >> shift) | np.where(shift > 0, lower[word + 1] << ((_U(64) - shift) % _U(64)), _U(0))
-        same = (value & _U((1 << int(width)) - 1)) == low
-        found[row[same]] = at[same]
-        row, low, at, end = row[~same], low[~same], at[~same] + 1, end[~same]
+        value &= _U((1 << int(width)) - 1)
+        same = value == low
+        found[row[same]] = middle[same]
+        at, end = np.where(value < low, middle + 1, at), np.where(value < low, end, middle)
+        row, low, at, end = row[~same], low[~same], at[~same], end[~same]
     return found

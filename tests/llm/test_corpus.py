@@ -149,8 +149,9 @@ def test_page_text_drops_site_template(spark):
 
 def test_elias_fano_finds_what_it_holds():
     random = np.random.default_rng(1)
-    for top in (50, 10**6, 2**62):
-        keys = np.unique(random.integers(0, top, 3000).astype(np.uint64))
+    crowd = random.integers(0, 10**5, 3000) + (np.arange(3000) % 100 == 0) * 2**50  # nearly all keys share their high bits
+    for top in (50, 10**6, 2**62, 10**5):
+        keys = np.unique((crowd if top == 10**5 else random.integers(0, top, 3000)).astype(np.uint64))
         stored = elias_fano.encode(keys)
         assert (elias_fano.find(stored, keys) == np.arange(len(keys))).all()
         other = np.setdiff1d(random.integers(0, top, 3000).astype(np.uint64), keys)
