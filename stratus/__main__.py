@@ -19,14 +19,14 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from stratus.operators.quality import enforce
-from stratus.plans import backfill, current, gold, ingest, monitoring, reports, silver, streams
+from stratus.plans import backfill, compaction, current, gold, ingest, monitoring, recordings, reports, silver, streams
 from stratus.schemas import BRONZE
 from stratus.session import use_utc
 from stratus.streaming.bronze import bronze_stream_query
 from stratus.streaming.silver import silver_stream_query
 from stratus.streaming.sources import message_stream, table_stream
 
-_MODULES = [gold, silver, reports, ingest, backfill, current, streams, monitoring]
+_MODULES = [gold, silver, reports, ingest, backfill, current, streams, monitoring, recordings, compaction]
 
 
 def jobs() -> dict[str, Callable]:

@@ -42,7 +42,7 @@ class GoldTable:
         (
             df.withColumn(PARTITION, F.to_date("hour_start"))
             .hint("rebalance", PARTITION)
-            .sortWithinPartitions(*GOLD_KEY)
+            .sortWithinPartitions(PARTITION, *GOLD_KEY)
             .write.mode(mode)
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy(PARTITION)
@@ -63,7 +63,8 @@ class GoldTable:
         rows = check_keys(staged, GOLD_KEY, ["records_count"])
 
         touched = staged.select(F.to_date("hour_start").alias(PARTITION)).distinct()
-        stored = self.spark.read.schema(STORED).parquet(self.path)
+        first, last = touched.agg(F.min(PARTITION), F.max(PARTITION)).first()
+        stored = self.spark.read.schema(STORED).parquet(self.path).where(F.col(PARTITION).between(F.lit(first), F.lit(last)))
         stored_touched = stored.join(touched, PARTITION, "left_semi").select(*GOLD_COLUMNS)
         # Dynamic overwrite replaces a date's folder only when the job commits,
         # after every task has read the stored rows it keeps.

@@ -177,7 +177,31 @@ ARCHIVE_RESPONSE = StructType(
     )
 )
 
+# Recorded answers of both endpoints, for replaying them offline.
+CURRENT_RECORDING = StructType(
+    _fields(
+        ("location", StringType()),
+        ("polled_at", TimestampType()),
+        ("attempt", IntegerType()),
+        ("delay_ms", IntegerType()),
+        ("status", IntegerType()),
+        ("body", StringType()),
+    )
+)
+ARCHIVE_RECORDING = StructType(
+    _fields(
+        ("location", StringType()),
+        ("start_date", StringType()),
+        ("end_date", StringType()),
+        ("delay_ms", IntegerType()),
+        ("status", IntegerType()),
+        ("body", StringType()),
+    )
+)
+
 TABLE_SCHEMAS: dict[str, StructType] = {
+    "current_recordings": CURRENT_RECORDING,
+    "archive_recordings": ARCHIVE_RECORDING,
     "locations": LOCATION,
     "topic_messages": MESSAGE,
     "bronze_weather": BRONZE,

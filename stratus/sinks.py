@@ -5,10 +5,11 @@ from __future__ import annotations
 import time
 from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stratus.schemas import GOLD_COLUMNS, GOLD_KEY
+from stratus.schemas import GOLD_COLUMNS, GOLD_KEY, MESSAGE
 
 
 def publish_messages(
@@ -21,7 +22,8 @@ def publish_messages(
 
     With ``bootstrap_servers`` this is Spark's Kafka sink (``kafka.acks=all``).
     Otherwise the records are appended as Kafka-shaped Parquet files under
-    ``path`` (key, value, topic), which the Bronze stream can read offline.
+    ``path``, which the Bronze stream can read offline.  Their offsets rise
+    from one call to the next, with gaps; only one job may publish there at a time.
     """
     records = messages.select("key", "value", F.lit(topic).alias("topic"))
     if bootstrap_servers:
@@ -35,7 +37,18 @@ def publish_messages(
         return
     if not path:
         raise ValueError("give either a Kafka server or a path for the topic records")
-    records.write.mode("append").parquet(path)
+    try:
+        last = records.sparkSession.read.schema(MESSAGE).parquet(path).agg(F.max("offset")).scalar()
+    except AnalysisException:  # the first records of this topic
+        last = None
+    numbered = records.withColumns(
+        {
+            "partition": F.lit(0),
+            "offset": F.monotonically_increasing_id() + F.lit(-1 if last is None else last) + 1,
+            "timestamp": F.current_timestamp(),
+        }
+    )
+    numbered.write.mode("append").parquet(path)
 
 
 def gold_upsert_statement(table: str, staging: str) -> str:
