@@ -7,6 +7,11 @@
         --bronze s3a://lake/bronze --checkpoint s3a://lake/_checkpoints/bronze
     python -m stratus stream-silver --bronze s3a://lake/bronze \\
         --silver s3a://lake/silver/stream --checkpoint s3a://lake/_checkpoints/silver
+    python -m stratus poll --locations s3a://lake/weather/locations.parquet --kafka broker:9092 \\
+        --checkpoint s3a://lake/_checkpoints/poll
+    python -m stratus backfill --locations s3a://lake/weather/locations.parquet \\
+        --start 2026-01-05 --end 2026-01-07 --backfilled s3a://lake/silver/backfill
+    python -m stratus refresh-gold --silver s3a://lake/silver/stream --gold s3a://lake/gold
 """
 
 from __future__ import annotations
@@ -20,9 +25,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stratus.operators.quality import enforce
 from stratus.plans import backfill, compaction, current, gold, ingest, monitoring, recordings, reports, silver, streams
+from stratus.plans.gold_store import GoldTable
 from stratus.schemas import BRONZE
 from stratus.session import use_utc
+from stratus.sources.tables import load_locations
 from stratus.streaming.bronze import bronze_stream_query
+from stratus.streaming.poll import current_poll_stream
 from stratus.streaming.silver import silver_stream_query
 from stratus.streaming.sources import message_stream, table_stream
 
@@ -70,6 +78,23 @@ def main(argv: list[str] | None = None) -> int:
     silver_cmd.add_argument("--trigger", default="30 seconds")
     silver_cmd.add_argument("--delay", default="30 minutes")
     silver_cmd.add_argument("--bounded-state", action="store_true")
+    poll = sub.add_parser("poll", help="poll every location again and again and publish the observations")
+    poll.add_argument("--locations", required=True)
+    poll.add_argument("--kafka")
+    poll.add_argument("--topic", default="weather.raw")
+    poll.add_argument("--topic-path", help="write Kafka-shaped Parquet records here instead of to Kafka")
+    poll.add_argument("--checkpoint", required=True)
+    poll.add_argument("--interval", type=int, default=60, help="seconds from one round to the next")
+    history = sub.add_parser("backfill", help="fetch hourly history and replace the city-days it covers")
+    history.add_argument("--locations", required=True)
+    history.add_argument("--start", required=True, help="first date, YYYY-MM-DD")
+    history.add_argument("--end", required=True, help="last date, YYYY-MM-DD")
+    history.add_argument("--backfilled", required=True, help="the backfilled part of Silver")
+    refresh = sub.add_parser("refresh-gold", help="update a lasting Gold table from Silver")
+    refresh.add_argument("--silver", required=True)
+    refresh.add_argument("--backfilled", help="the backfilled part of Silver")
+    refresh.add_argument("--gold", required=True)
+    refresh.add_argument("--gated", action="store_true", help="fail and leave Gold alone if Silver breaks a quality rule")
     args = parser.parse_args(argv)
 
     if args.command == "list":
@@ -90,6 +115,24 @@ def main(argv: list[str] | None = None) -> int:
             enforce(registry["silver_quality_gate"](spark, args.root))  # a broken rule fails the job
         return 0
     spark = _session(args.command)
+    if args.command == "backfill":
+        area = backfill.BackfillArea(spark, args.backfilled)
+        counts = backfill.backfill_from_api(area, load_locations(spark, args.locations), args.start, args.end)
+        backfill.report_load_counts(counts)
+        return 0
+    if args.command == "refresh-gold":
+        rows = silver.read_silver(spark, args.silver)
+        if args.backfilled:
+            rows = rows.unionByName(backfill.BackfillArea(spark, args.backfilled).read().drop("source_file"))
+        update = gold.gated_refresh if args.gated else gold.refresh_gold
+        update(GoldTable(spark, args.gold).create_if_missing(), rows)
+        return 0
+    if args.command == "poll":
+        current_poll_stream(
+            spark, load_locations(spark, args.locations), args.checkpoint, args.topic, args.interval,
+            bootstrap_servers=args.kafka, topic_path=args.topic_path,
+        ).awaitTermination()
+        return 0
     trigger = {"processingTime": args.trigger}
     if args.command == "stream-bronze":
         messages = message_stream(spark, path=args.topic_path, bootstrap_servers=args.kafka, topic=args.topic)

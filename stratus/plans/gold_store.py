@@ -17,6 +17,7 @@ Nothing is deleted: a stored key is either kept or replaced.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructField, StructType
@@ -55,6 +56,14 @@ class GoldTable:
         self._write(rows.select(*GOLD_COLUMNS), self.path, "overwrite")
         return self
 
+    def create_if_missing(self) -> "GoldTable":
+        """Create the table without rows unless it exists."""
+        try:
+            self.read()
+        except AnalysisException:
+            self.create(self.spark.createDataFrame([], GOLD))
+        return self
+
     def upsert(self, incoming: DataFrame) -> dict:
         """Insert or replace ``incoming`` rows by key; returns counts of the run."""
         staged_path = scratch_path(self.spark, "gold-incoming")

@@ -1,6 +1,12 @@
 """The command-line entry lists and runs jobs."""
 
+import pytest
+
 from stratus.__main__ import jobs, main
+from stratus.operators.quality import QualityGateError
+from stratus.plans.gold_store import GoldTable
+from stratus.plans.silver import write_silver
+from stratus.sources.tables import read_table
 
 
 def test_every_job_is_listed_with_a_description():
@@ -14,3 +20,18 @@ def test_run_writes_the_result(spark, data_dir, tmp_path):
     out = str(tmp_path / "wind")
     assert main(["run", "daily_wind", "--root", f"{data_dir}/sf0.001", "--output", out]) == 0
     assert spark.read.parquet(out).count() > 0
+
+
+def test_refreshes_update_one_gold_table(spark, data_dir, tmp_path):
+    rows = read_table(spark, f"{data_dir}/sf0.001", "silver_weather").drop("source_file").where("city IS NOT NULL")
+    silver, gold = str(tmp_path / "silver"), str(tmp_path / "gold")
+    write_silver(rows.where("observed_at < '2026-01-10'"), silver)
+    assert main(["refresh-gold", "--silver", silver, "--gold", gold]) == 0
+    before = GoldTable(spark, gold).read().count()
+    write_silver(rows.where("observed_at >= '2026-01-10'"), silver, mode="append")
+    assert main(["refresh-gold", "--silver", silver, "--gold", gold]) == 0
+    hours = rows.selectExpr("city", "date_trunc('HOUR', observed_at)").distinct().count()
+    assert 0 < before < GoldTable(spark, gold).read().count() == hours
+    write_silver(rows.limit(1).selectExpr("* EXCEPT (event_id)", "CAST(NULL AS STRING) AS event_id"), silver, mode="append")
+    with pytest.raises(QualityGateError):
+        main(["refresh-gold", "--silver", silver, "--gold", gold, "--gated"])
