@@ -77,10 +77,11 @@ class TokenLedger:
         if not self._committed().where(F.col("batch") == batch).isEmpty():
             return
         added = count_tokens(docs, tokenizer_json).withColumn("tokenizer", F.lit(version))
-        known = added.where("doc_id IS NOT NULL").groupBy("doc_id").agg(
+        # Rows without a doc_id are told apart by their place, so that texts are encoded once for all rows.
+        alone = F.when(F.col("doc_id").isNull(), F.monotonically_increasing_id())
+        added = added.withColumn("alone", alone).groupBy("doc_id", "alone").agg(
             F.max(F.struct("n_tokens", "source", "lang", "tokenizer")).alias("now")
-        ).select("doc_id", "now.source", "now.lang", "now.tokenizer", "now.n_tokens")
-        added = known.unionByName(added.where("doc_id IS NULL")).withColumn("sign", F.lit(1))
+        ).select("doc_id", "now.source", "now.lang", "now.tokenizer", "now.n_tokens", F.lit(1).alias("sign"))
 
         earlier = self._read("counted", _COUNTED).where(F.col("tokenizer") == version)
         counted = earlier.join(self._committed(), "batch", "left_semi").groupBy("doc_id", *KEYS, "n_tokens").agg(

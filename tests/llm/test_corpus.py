@@ -84,6 +84,8 @@ def test_token_ledger_takes_revisions_once(spark, docs):
     totals = ledger.totals().collect()
     assert sum(r.tokens for r in totals) == sum(map(size, TEXTS[:7])) + size("now short")
     assert sum(r.documents for r in totals) == 8
+    ledger.commit("3", docs.where("doc_id IN (4, 5)").withColumn("doc_id", F.lit(None).cast("long")), _tokenizer(), TOKENIZER)
+    assert sum(r.documents for r in ledger.totals().collect()) == 10
 
 
 def test_mix_reaches_targets(spark):
