@@ -79,6 +79,7 @@ def _revealing_terms(near: DataFrame, texts: DataFrame, contexts: int, disclosed
     """(term): words that stand beside a protected value and tell nearly all about it.
 
     ``near`` has the surroundings of every value: _key, entity and words.
+    All counts are of different texts, so copies make no word look common.
     """
     entities = near.groupBy("entity").agg(F.count_distinct("_key").alias("n_entity"), F.count_distinct("words").alias("n"))
     often_seen = near.join(entities.where(F.col("n") >= contexts).drop("n"), "entity")
@@ -88,8 +89,9 @@ def _revealing_terms(near: DataFrame, texts: DataFrame, contexts: int, disclosed
         .where(F.col("n") >= contexts),
         "beside-personal-data",
     )
-    total = texts.count()
-    words = texts.select(F.explode(F.array_distinct(F.expr(_words("_text")))).alias("term"))
+    different = texts.dropDuplicates(["_key"])
+    total = texts.select("_key").distinct().count()
+    words = different.select(F.explode(F.array_distinct(F.expr(_words("_text")))).alias("term"))
     often = words.groupBy("term").agg(F.count("*").alias("n_term"))
     told = F.log(total * F.col("n_both") / (F.col("n_entity") * F.col("n_term"))) / F.log(total / F.col("n_entity"))
     return pairs.join(often, "term").where((F.col("n_entity") < total) & (told >= disclosed)).select("term").distinct()

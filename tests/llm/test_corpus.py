@@ -132,6 +132,14 @@ def test_revealing_names_are_found(spark):
     assert found.where("doc_id >= 10 AND spans <> ''").count() == 0
 
 
+def test_copies_hide_no_revealing_name(spark):
+    # The name and the address are made up for this test.
+    rows = [(i, f"letter{i} number{i} from zebulon at z.q@mail.example about topic{i}") for i in range(5)]
+    rows += [(10 + i, rows[0][1]) for i in range(40)] + [(i, f"plain text {i}") for i in range(100, 300)]
+    found = personal_data.find_personal_data(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert found.where("doc_id < 100 AND n_terms = 0").count() == 0
+
+
 def test_repeated_lines_first_one_stays(spark):
     line = "this line is long enough to be compared by its characters"
     rows = [(1, f"{line}\nother"), (2, f"new\n{line.replace('long', 'lung')}\n\nother"), (3, None), (4, "")]
