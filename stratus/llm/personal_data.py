@@ -75,18 +75,38 @@ def _surroundings(beside: int) -> str:
     return f"transform(_spans, s -> struct(concat(s.kind, ':', s.value) AS entity, concat({before}, {after}) AS words))"
 
 
-def _revealing_terms(near: DataFrame, texts: DataFrame, contexts: int, disclosed: float) -> DataFrame:
-    """(term): words that stand beside a protected value and tell nearly all about it.
+def _other_words() -> str:
+    """The words of a text in order, without those that hold a value."""
+    marked = r"""aggregate(array_sort(_spans), struct(0 AS at, '' AS out),
+        (a, s) -> struct(greatest(a.at, s.end) AS at, concat(a.out, substr(_text, a.at + 1, greatest(0, s.start - a.at)), '\uFFFF') AS out),
+        a -> concat(a.out, substr(_text, a.at + 1)))"""
+    return f"if(size(_spans) > 0, filter({_words(marked)}, w -> NOT contains(w, '\\uFFFF')), array())"
 
-    ``near`` has the surroundings of every value: _key, entity and words.
+
+def _revealing_terms(valued: DataFrame, texts: DataFrame, contexts: int, disclosed: float) -> DataFrame:
+    """(term): words that stand in the same texts as a protected value and tell nearly all about it.
+
+    ``valued`` has every different text with a value: _key, _near and _others.
     All counts are of different texts, so copies make no word look common.
     """
-    entities = near.groupBy("entity").agg(F.count_distinct("_key").alias("n_entity"), F.count_distinct("words").alias("n"))
-    often_seen = near.join(entities.where(F.col("n") >= contexts).drop("n"), "entity")
+    # Near copies mostly agree in the least and the greatest hash of their word pairs, other texts hardly ever.
+    hashes = "transform(_others, (w, i) -> xxhash64(w, get(_others, i + 1)))"
+    sketch = F.expr(f"xxhash64(array_min({hashes}), array_max({hashes}))").alias("sketch")
+    near = valued.select("_key", sketch, F.expr("inline(_near)"))
+    entities = near.groupBy("entity").agg(
+        F.count_distinct("_key").alias("n_entity"), F.greatest(F.count_distinct("words"), F.count_distinct("sketch")).alias("n")
+    )
+    often_seen = stored(near.join(entities.where(F.col("n") >= contexts).drop("n"), "entity"), "repeated-personal-data")
+    beside = often_seen.select(
+        "entity", "n_entity", F.explode(F.array_distinct("words")).alias("term"), F.xxhash64("words").alias("context"), F.lit(0).alias("whole")
+    )
+    anywhere = often_seen.select("_key", "entity", "n_entity", "sketch").distinct().join(valued.select("_key", "_others"), "_key").select(
+        "entity", "n_entity", F.explode(F.array_distinct("_others")).alias("term"), F.col("sketch").alias("context"), F.lit(1).alias("whole")
+    )
     pairs = stored(
-        often_seen.withColumn("term", F.explode(F.array_distinct("words")))
-        .groupBy("entity", "n_entity", "term").agg(F.count_distinct("_key").alias("n_both"), F.count_distinct("words").alias("n"))
-        .where(F.col("n") >= contexts),
+        beside.unionAll(anywhere).groupBy("entity", "n_entity", "term", "whole", "context").agg(F.sum("whole").alias("n"))
+        .groupBy("entity", "n_entity", "term").agg(F.sum("n").alias("n_both"), F.sum("whole").alias("n_whole"), F.count("*").alias("n"))
+        .where((F.col("n_both") > 0) & (F.greatest("n_whole", F.col("n") - F.col("n_whole")) >= contexts)),
         "beside-personal-data",
     )
     different = texts.dropDuplicates(["_key"])
@@ -109,10 +129,10 @@ def find_personal_data(docs: DataFrame, beside: int = 5, contexts: int = 3, disc
     Returns a row per input row: doc_id, n_email, n_ip, n_card, n_phone,
     n_terms, base_sha256 (of the pattern matches as kind:start:end,
     comma-joined), spans (all of them, with revealing words as ``term``) and
-    found, the spans as an array.  A word is one if it stands within ``beside``
-    words of one value in at least ``contexts`` different surroundings, so that
-    copies are no evidence, and tells the share ``disclosed`` of the value's
-    information.  Null texts count as empty; other columns are ignored.
+    found, the spans as an array.  A word is one if it stands anywhere in at
+    least ``contexts`` texts with one value that are no near copies, or within
+    ``beside`` words of it in as many different surroundings, and tells the
+    share ``disclosed`` of the value's information.  Null texts count as empty; other columns are ignored.
     """
     # Equal texts have equal spans; the hash stands for the text wherever spans are brought together.
     texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("_text")).withColumn("_key", F.xxhash64("_text", F.length("_text")))
@@ -120,11 +140,16 @@ def find_personal_data(docs: DataFrame, beside: int = 5, contexts: int = 3, disc
     for kind, (name, pattern) in enumerate(PATTERNS.items()):
         found = _find(found, kind, F.lit(pattern), _VALID[name])
     near = F.expr(_surroundings(beside)).alias("_near")
-    base = materialize(found.select("doc_id", "_key", F.array_sort("_spans").alias("_spans"), near))
-    terms = stored(_revealing_terms(base.selectExpr("_key", "inline(_near)"), texts, contexts, disclosed), "revealing-terms")
-
-    told = stored(_term_texts(texts, terms).distinct(), "texts-with-revealing-terms")
-    whole = F.concat(F.lit(r"(?<![^\x20\x09-\x0D])\Q"), "term", F.lit(r"\E(?![^\x20\x09-\x0D])"))
+    base = materialize(found.select("doc_id", "_key", F.array_sort("_spans").alias("_spans"), near, F.expr(_other_words()).alias("_others")))
+    valued = stored(base.where(F.size("_spans") > 0).select("_key", "_near", "_others").dropDuplicates(["_key"]), "texts-with-personal-data")
+    terms = stored(_revealing_terms(valued, texts, contexts, disclosed), "revealing-terms")
+
+    # All terms of a text are looked for at once, as it can have many.
+    quoted = F.concat(F.lit(r"\Q"), F.replace("term", F.lit(r"\E"), F.lit(r"\E\\E\Q")), F.lit(r"\E"))
+    told = stored(
+        _term_texts(texts, terms).groupBy("_key").agg(F.array_join(F.collect_set(quoted), "|").alias("terms")), "texts-with-revealing-terms"
+    )
+    whole = F.concat(F.lit(r"(?<![^\x20\x09-\x0D])(?:"), "terms", F.lit(r")(?![^\x20\x09-\x0D])"))
     placed = _find(texts.join(told, "_key").withColumn("_spans", F.expr(f"CAST(array() AS {_SPANS})")), len(PATTERNS), whole)
     extra = placed.groupBy("_key").agg(F.array_distinct(F.flatten(F.collect_set("_spans"))).alias("_more"))
     every = base.join(extra, "_key", "left").withColumn(

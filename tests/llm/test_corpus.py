@@ -140,6 +140,18 @@ def test_copies_hide_no_revealing_name(spark):
     assert found.where("doc_id < 100 AND n_terms = 0").count() == 0
 
 
+def test_revealing_names_far_from_the_value(spark):
+    # The names and addresses are made up for this test.
+    body = lambda i: " ".join(f"word{i}x{j}" for j in range(30))
+    rows = [(i, f"zebulon\n{body(i)}\nplease write to z.q@mail.example") for i in range(5)]
+    rows += [(10 + i, f"quentin {i}\n{body(99)}\nplease write to q.r@mail.example") for i in range(3)]
+    rows += [(i, f"plain text {i} please write to us") for i in range(100, 300)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = {r.doc_id: r.spans for r in personal_data.find_personal_data(docs).collect()}
+    assert all(found[i].startswith("term:0:7,email:") for i in range(5))
+    assert all("term" not in found[i] for i in range(10, 13))  # near copies are no evidence
+
+
 def test_repeated_lines_first_one_stays(spark):
     line = "this line is long enough to be compared by its characters"
     rows = [(1, f"{line}\nother"), (2, f"new\n{line.replace('long', 'lung')}\n\nother"), (3, None), (4, "")]
