@@ -3,19 +3,21 @@
 Each page is parsed once.  Menus, footers, forms and the like are left out by
 what they call themselves; what a site wraps around its articles without saying
 so is known by recurring: the subtrees of all pages are hashed and counted per
-host, and those found on many pages of one host are deleted.  Text inside an
-article is never deleted for recurring, as articles quote and repeat each other.
+host, and those found on many pages of one host are deleted.  Articles quote and
+repeat each other, so inside them a subtree must recur at the same place in many
+different articles.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from html.parser import HTMLParser
+from itertools import islice
 
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stratus.llm.files import stored
@@ -30,16 +32,26 @@ _NAMES = set(
     " social sponsored subscribe widget".split()
 )
 _ENDS_P = {"p", "li", "dt", "dd", "tr", "td", "th", "option"}
-_BLOCKS = "page_id long, url string, blocks array<struct<text:string,main:boolean,within:array<long>>>, subtrees array<long>"
+_BLOCKS = "page_id long, url string, blocks array<struct<text:string,within:array<long>>>, subtrees array<long>, opening long, inside array<struct<subtree:long,opening:long>>"
+
+
+def _hash(text: str) -> int:
+    return xxhash.xxh64_intdigest(text.encode("utf-8", "replace")) - 2**63
+
+
+def _opening(texts: Iterable[str]) -> int:
+    """Tells articles apart by how their first blocks begin; copies agree in it."""
+    return _hash("\n".join(text[:40] for text in islice(texts, 3)))
 
 
 class _Page(HTMLParser):
-    """Collects blocks of text with the subtrees they stand in, and a hash of every subtree outside the article."""
+    """Collects blocks of text with the subtrees they stand in, and a hash of every subtree."""
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
         self.blocks: list[tuple[str, bool, list[int]]] = []
         self.hashes: dict[int, int] = {}
+        self.inside: set[int] = set()
         self._open: list[tuple[str, int, bool, bool, list[str]]] = [("", 0, False, False, [])]  # tag, number, left out, main, content
         self._text: list[str] = []
         self._count = 0
@@ -52,10 +64,12 @@ class _Page(HTMLParser):
 
     def _close(self) -> None:
         tag, number, _, main, content = self._open.pop()
-        own = xxhash.xxh64_intdigest(f"<{tag}>{' '.join(content)}".encode("utf-8", "replace")) - 2**63
+        own = _hash(f"<{tag}>{' '.join(content)}")
         self._open[-1][4].append(str(own))
-        if not main:
-            self.hashes[number] = own
+        if main:
+            self.inside.add(number)
+            own = _hash(f"{'/'.join(x[0] for x in self._open if x[0] not in _INLINE)} {own}")
+        self.hashes[number] = own
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag not in _INLINE:
@@ -99,17 +113,26 @@ class _Page(HTMLParser):
             self._close()
 
 
-def parse_page(html: str | None) -> tuple[list[dict], list[int]]:
-    """Blocks of text in page order, and the hashes of all subtrees outside the article."""
+def parse_page(html: str | None) -> tuple[list[dict], list[int], int | None, list[dict]]:
+    """Blocks of text in page order, hashes of all subtrees outside the article, its opening, and the subtrees inside.
+
+    Each subtree inside comes with the opening of the article without it.
+    """
     page = _Page()
     page.feed(html or "")
     page.finish()
     has_main = any(main for _, main, _ in page.blocks)
-    blocks = [
-        {"text": text, "main": main, "within": [] if main else [page.hashes[n] for n in within if n in page.hashes]}
-        for text, main, within in page.blocks if main or not has_main
-    ]
-    return blocks, sorted(set(page.hashes.values()))
+    blocks = [(text, [n for n in within if not has_main or n in page.inside]) for text, main, within in page.blocks if main or not has_main]
+    inside = {
+        page.hashes[n]: _opening(text for text, within in blocks if n not in within)
+        for n in dict.fromkeys(n for _, within in blocks for n in within) if has_main
+    }
+    return (
+        [{"text": text, "within": [page.hashes[n] for n in within]} for text, within in blocks],
+        sorted({own for n, own in page.hashes.items() if n not in page.inside}),
+        _opening(text for text, _ in blocks) if has_main else None,
+        [{"subtree": subtree, "opening": opening} for subtree, opening in inside.items()],
+    )
 
 
 def extract_text(pages: DataFrame, least_pages: int = 5, least_share: float = 0.2) -> DataFrame:
@@ -117,6 +140,7 @@ def extract_text(pages: DataFrame, least_pages: int = 5, least_share: float = 0.
 
     A subtree outside an article is its site's template if it stands on at
     least ``least_pages`` pages and ``least_share`` of all pages of the host.
+    Inside articles the same holds for different articles instead of pages.
     Returns page_id, url, text (blocks joined by line breaks, empty if there is
     none) and n_chars.  Null html counts as empty; pages without a url form one
     host.  Rows repeated under one page_id lose the same subtrees, and pages
@@ -124,27 +148,34 @@ def extract_text(pages: DataFrame, least_pages: int = 5, least_share: float = 0.
     """
 
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        kind = pa.list_(pa.struct([("text", pa.string()), ("main", pa.bool_()), ("within", pa.list_(pa.int64()))]))
+        kind = pa.list_(pa.struct([("text", pa.string()), ("within", pa.list_(pa.int64()))]))
+        pair = pa.list_(pa.struct([("subtree", pa.int64()), ("opening", pa.int64())]))
         for batch in batches:
             for at in range(0, batch.num_rows, 200):
                 rows = batch.slice(at, 200)
-                blocks, subtrees = zip(*map(parse_page, rows.column(2).to_pylist()))
+                blocks, subtrees, opening, inside = zip(*map(parse_page, rows.column(2).to_pylist()))
                 yield pa.record_batch(
-                    [rows.column(0), rows.column(1), pa.array(blocks, kind), pa.array(subtrees, pa.list_(pa.int64()))],
-                    names=["page_id", "url", "blocks", "subtrees"],
+                    [rows.column(0), rows.column(1), pa.array(blocks, kind), pa.array(subtrees, pa.list_(pa.int64())),
+                     pa.array(opening, pa.int64()), pa.array(inside, pair)],
+                    names=["page_id", "url", "blocks", "subtrees", "opening", "inside"],
                 )
 
     parsed = stored(pages.select("page_id", "url", "html").mapInArrow(parse, _BLOCKS), "parsed-pages")
-    host = F.lower(F.coalesce(F.regexp_extract("url", r"^[A-Za-z][A-Za-z0-9+.-]*://([^/?#]*)", 1), F.lit(""))).alias("host")
-    sizes = parsed.groupBy(host).agg(F.count("*").alias("pages"))
-    templates = parsed.select(host, F.explode("subtrees").alias("subtree")).groupBy("host", "subtree").count().where(
-        F.col("count") >= least_pages
-    ).join(sizes, "host").where(F.col("count") >= least_share * F.col("pages")).select("host", "subtree")
-    standing = parsed.select("page_id", host, F.explode(F.array_distinct(F.flatten("blocks.within"))).alias("subtree"))
+    host = F.lower(F.coalesce(F.regexp_extract("url", r"^[A-Za-z][A-Za-z0-9+.-]*://([^/?#]*)", 1), F.lit("")))
+    placed = parsed.withColumn("site", F.xxhash64(host))
+
+    def recurring(found: DataFrame, count: Column, sizes: Column) -> DataFrame:
+        often = found.groupBy("site", "subtree").agg(count.alias("n")).where(F.col("n") >= least_pages)
+        return often.join(placed.groupBy("site").agg(sizes.alias("size")), "site").where(F.col("n") >= least_share * F.col("size")).select("site", "subtree")
+
+    outside = recurring(placed.select("site", F.explode("subtrees").alias("subtree")), F.count("*"), F.count("*"))
+    different = F.count_distinct("opening")
+    inside = recurring(placed.select("site", F.inline("inside")), different, different)
+    standing = placed.select("page_id", "site", F.explode(F.array_distinct(F.flatten("blocks.within"))).alias("subtree"))
     deleted = stored(
-        standing.join(templates, ["host", "subtree"]).groupBy("page_id").agg(F.collect_set("subtree").alias("deleted")), "site-templates"
+        standing.join(outside.unionAll(inside), ["site", "subtree"]).groupBy("page_id").agg(F.collect_set("subtree").alias("deleted")), "site-templates"
     )
-    left = F.filter("blocks", lambda b: b["main"] | F.col("deleted").isNull() | ~F.arrays_overlap(b["within"], F.col("deleted")))
+    left = F.filter("blocks", lambda b: F.col("deleted").isNull() | ~F.arrays_overlap(b["within"], F.col("deleted")))
     text = F.array_join(F.transform(left, lambda b: b["text"]), "\n")
     return parsed.join(deleted, "page_id", "left").select("page_id", "url", text.alias("text")).withColumn(
         "n_chars", F.length("text").cast("long")

@@ -169,6 +169,16 @@ def test_page_text_drops_site_template(spark):
     assert found == {i: f"Text & more {i} here\nNext {i}" for i in range(6)} | {9: ""}
 
 
+def test_page_text_drops_template_inside_articles(spark):
+    page = "<body><article><h1>Story {0}</h1><p>News {0}</p>{1}<div class='x'><p>Write to us</p><p>Call us</p></div></article></body>"
+    quote = "<blockquote><p>As they said</p></blockquote>"
+    rows = [(i, f"https://a.example/{i}", page.format(i, quote if i < 5 else "")) for i in range(40)]
+    rows += [(100 + i, f"https://b.example/{i}", page.format(1, quote)) for i in range(8)]  # copies of one page
+    found = {r.page_id: r.text for r in page_text.extract_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert found[1] == "Story 1\nNews 1\nAs they said" and found[9] == "Story 9\nNews 9"
+    assert found[103] == "Story 1\nNews 1\nAs they said\nWrite to us\nCall us"
+
+
 def test_elias_fano_finds_what_it_holds():
     random = np.random.default_rng(1)
     crowd = random.integers(0, 10**5, 3000) + (np.arange(3000) % 100 == 0) * 2**50  # nearly all keys share their high bits
