@@ -139,7 +139,8 @@ def extract_text(pages: DataFrame, least_pages: int = 5, least_share: float = 0.
     """Main text of every row of ``pages`` (page_id, url, html).
 
     A subtree outside an article is its site's template if it stands on at
-    least ``least_pages`` pages and ``least_share`` of all pages of the host.
+    least ``least_pages`` pages and ``least_share`` of all pages of the host or
+    of one of its folders, so that sections of large sites count by themselves.
     Inside articles the same holds for different articles instead of pages.
     Returns page_id, url, text (blocks joined by line breaks, empty if there is
     none) and n_chars.  Null html counts as empty; pages without a url form one
@@ -162,7 +163,10 @@ def extract_text(pages: DataFrame, least_pages: int = 5, least_share: float = 0.
 
     parsed = stored(pages.select("page_id", "url", "html").mapInArrow(parse, _BLOCKS), "parsed-pages")
     host = F.lower(F.coalesce(F.regexp_extract("url", r"^[A-Za-z][A-Za-z0-9+.-]*://([^/?#]*)", 1), F.lit("")))
-    placed = parsed.withColumn("site", F.xxhash64(host))
+    folders = F.filter(F.split(F.regexp_extract("url", r"^[A-Za-z][A-Za-z0-9+.-]*://[^/?#]*/([^?#]*)/", 1), "/"), lambda x: x != "")
+    # The host and every folder on the way to the page.
+    sites = F.transform(F.sequence(F.lit(0), F.size("folders")), lambda n: F.xxhash64("host", F.array_join(F.slice("folders", 1, n), "/")))
+    placed = parsed.withColumns({"host": host, "folders": F.coalesce(folders, F.array().cast("array<string>"))}).withColumn("site", F.explode(sites))
 
     def recurring(found: DataFrame, count: Column, sizes: Column) -> DataFrame:
         often = found.groupBy("site", "subtree").agg(count.alias("n")).where(F.col("n") >= least_pages)

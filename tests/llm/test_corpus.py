@@ -179,6 +179,13 @@ def test_page_text_drops_template_inside_articles(spark):
     assert found[103] == "Story 1\nNews 1\nAs they said\nWrite to us\nCall us"
 
 
+def test_page_text_drops_template_of_a_section(spark):
+    page = "<body><div>{1}</div><div><p>Text {0}</p></div></body>"
+    rows = [(i, f"https://a.example/{'sport/' if i < 10 else ''}{i}", page.format(i, "Teams" if i < 10 else f"Note {i}")) for i in range(200)]
+    found = {r.page_id: r.text for r in page_text.extract_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert found[3] == "Text 3" and found[50] == "Note 50\nText 50"
+
+
 def test_elias_fano_finds_what_it_holds():
     random = np.random.default_rng(1)
     crowd = random.integers(0, 10**5, 3000) + (np.arange(3000) % 100 == 0) * 2**50  # nearly all keys share their high bits
