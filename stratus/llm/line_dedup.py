@@ -67,13 +67,14 @@ def similar_lines(lines: DataFrame, edits: int = 2) -> DataFrame:
     return met.join(left, "a").join(right, "b").where(near).select("a", "b")
 
 
-def repeated_lines(docs: DataFrame, edits: int = 2, least_length: int = 40) -> DataFrame:
+def repeated_lines(docs: DataFrame, edits: int = 2, least_length: int = 40, shortest: int = 10) -> DataFrame:
     """Say which lines of ``docs`` (doc_id, text) repeat others.
 
     Lines are equal if they are the same but for blanks at their ends, or,
     from ``least_length`` characters on, within ``edits`` edits of each other,
-    directly or through other lines.  The first of them by doc_id and place
-    stays.  Blank lines are left alone.
+    directly or through other lines.  Shorter lines may differ by one edit; below
+    ``shortest`` characters that makes another word, so they must be the same.
+    The first of them by doc_id and place stays.  Blank lines are left alone.
 
     Returns a row per input row: doc_id, n_lines (not blank) and repeated, the
     places of the lines to drop, from 0.  Null texts have no lines.
@@ -83,7 +84,7 @@ def repeated_lines(docs: DataFrame, edits: int = 2, least_length: int = 40) -> D
     each = docs.select("doc_id", F.posexplode(lines).alias("place", "line")).select(
         "doc_id", "place", F.btrim("line", F.lit(" \t\r")).alias("line")
     ).where("line <> ''").withColumn("id", F.xxhash64("line"))
-    compared = F.when(F.length("line") >= least_length, F.col("line")).alias("line")
+    compared = F.when(F.length("line") >= shortest, F.col("line")).alias("line")
     distinct = stored(
         each.groupBy("id").agg(F.min(F.struct("doc_id", "place", compared)).alias("first"), F.count("*").alias("n"))
         .select("id", F.struct("first.doc_id", "first.place").alias("first"), "first.line", "n")
@@ -91,7 +92,11 @@ def repeated_lines(docs: DataFrame, edits: int = 2, least_length: int = 40) -> D
         .withColumn("id", F.monotonically_increasing_id()),  # small numbers take less room in the join than hashes
         "distinct-lines",
     )
-    roots = components(similar_lines(distinct.where("line IS NOT NULL").select("id", "line", "letters"), edits))
+    compared = distinct.where("line IS NOT NULL").select("id", "line", "letters")
+    near = similar_lines(compared.where(F.length("line") >= least_length), edits)
+    # Lines just long enough take part twice, as a shorter one may lack a character of theirs.
+    near_short = similar_lines(compared.where(F.length("line") <= least_length), min(1, edits))
+    roots = components(near.unionAll(near_short))
     grouped = distinct.join(roots, F.col("id") == F.col("node"), "left").select("hash", "first", "n", F.coalesce("root", "id").alias("root"))
     kept = grouped.groupBy("root").agg(F.min("first").alias("kept"), F.sum("n").alias("n")).where("n > 1").drop("n")
     again = stored(grouped.select("hash", "root").join(kept, "root").select(F.col("hash").alias("id"), "kept"), "repeated-lines")

@@ -162,6 +162,14 @@ def test_repeated_lines_first_one_stays(spark):
     assert kept.first()[0] == "new\n"
 
 
+def test_short_lines_repeat_with_one_edit(spark):
+    short, longer = "Sign up for our letter", "exactly as long as is needed for edits.."
+    assert len(longer) == 40
+    rows = [(1, f"{short}\n{longer}\nyes"), (2, f"{short},\n{longer[:-1]}\nyet"), (3, "Sing up for our letter")]
+    found = line_dedup.repeated_lines(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert {r.doc_id: r.repeated for r in found.collect()} == {1: [], 2: [0, 1], 3: []}
+
+
 def test_page_text_drops_site_template(spark):
     page = "<body><div>Our site</div><div><p>Text &amp; more {0}<br>here<p>Next {0}</div><form>x</form><!-- c --></body>"
     rows = [(i, f"https://a.example/{i}", page.format(i)) for i in range(6)] + [(9, None, None)]
