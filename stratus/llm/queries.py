@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stratus.llm import decontamination, line_dedup, mixing, ngram_model, page_text, personal_data, quality, simhash, token_counts, token_files
+from stratus.llm import byte_pairs, decontamination, line_dedup, mixing, ngram_model, page_text, personal_data, quality, simhash, token_counts, token_files, token_links
 from stratus.llm.tokens import read_tokenizer
 from stratus.session import scratch_path
 from stratus.sources.tables import read_table
@@ -15,12 +15,20 @@ from stratus.sources.tables import read_table
 #: Tokenizer of the token counts and sequence files, in the folder TOKENIZER_DIR names.
 TOKENIZER = "word_bpe_49k.json"
 
+#: The byte-level and the piece tokenizer in that folder whose tokens are compared.
+BYTE_TOKENIZER, PIECE_MODEL = "byte_bpe_50k.json", "piece_bpe_32k.model"
+
 #: Sources in the order of their names take these weights in turn.
 MIX_WEIGHTS = [5.0, 2.0, 1.0]
 
 
-def _tokenizer() -> str:
-    return read_tokenizer(os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER))
+def _tokenizer(name: str = TOKENIZER) -> str:
+    return read_tokenizer(os.path.join(os.environ["TOKENIZER_DIR"], name))
+
+
+def _piece_model() -> bytes:
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], PIECE_MODEL), "rb") as file:
+        return file.read()
 
 
 def token_totals(spark: SparkSession, root: str) -> DataFrame:
@@ -92,3 +100,23 @@ def contamination(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, root: str) -> DataFrame:
     """Fingerprint and near-duplicate group of every document."""
     return simhash.near_duplicates(read_table(spark, root, "documents"), shingle_words=4, max_bits=4)
+
+
+def encoded_texts(spark: SparkSession, root: str) -> DataFrame:
+    """Digests of every document's byte-pair token ids, and of the text that they decode to."""
+    ids = byte_pairs.token_ids(F.col("text"), _tokenizer(BYTE_TOKENIZER))
+    encoded = read_table(spark, root, "documents").select("doc_id", ids.alias("ids"))
+    decoded = encoded.withColumn("decoded", byte_pairs.token_text(F.col("ids"), _tokenizer(BYTE_TOKENIZER)))
+    return decoded.select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
+def linked_tokens(spark: SparkSession, root: str) -> DataFrame:
+    """How the tokens of two tokenizers meet in every document, and how usual their links are in all documents."""
+    digest = lambda groups: F.when(groups == "", "").otherwise(F.sha2(groups, 256))
+    docs = read_table(spark, root, "documents")
+    return token_links.link_tokens(docs, _tokenizer(BYTE_TOKENIZER), _piece_model(), digest).withColumnRenamed("groups", "groups_sha256")
