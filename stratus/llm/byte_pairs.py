@@ -30,7 +30,7 @@ _UNSURE = re.compile(r" (?!\S)|\0")
 _CUT = re.compile(r"(?<=[^ ])(?= [^\s\x1c-\x1f])")
 #: Characters worked on at once, and phrases whose ids are remembered; both bound a task's memory.
 _CHARS = 1_000_000
-_REMEMBERED = 500_000
+_REMEMBERED = 120_000
 
 
 def phrases(text: str) -> list[str]:
