@@ -32,8 +32,8 @@ from stratus.llm.files import stored
 BLOCK = 1 << 16
 _DENSE = BLOCK // 8
 #: Postings that a block gathers before it is closed, and phrases remembered; both bound a task's memory.
-_POSTINGS = 3_000_000
-_REMEMBERED = 500_000
+_POSTINGS = 1_000_000
+_REMEMBERED = 120_000
 
 
 def sums(keys: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
