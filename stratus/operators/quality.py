@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stratus.functions.measures import out_of_range
@@ -26,6 +26,12 @@ class QualityGateError(RuntimeError):
         self.profile = profile
 
 
+def breaks_rule() -> Column:
+    """Whether a Silver row breaks one of the rules that hold for single rows."""
+    missing = [F.col(c).isNull() for c in ("event_id", "city", "observed_at")]
+    return missing[0] | missing[1] | missing[2] | out_of_range(F.col("temperature_c"))
+
+
 def quality_profile(silver: DataFrame) -> DataFrame:
     """One row of counters over all rows in a single pass; all zero for no rows."""
     return silver.agg(

@@ -1,30 +1,28 @@
-"""The Gold hourly table as a date-partitioned Parquet dataset with keyed upserts.
+"""The Gold hourly table: keyed upserts that readers see whole or not at all.
 
 Gold is keyed by (city, hour_start) and partitioned by ``hour_date``, the UTC
-date of ``hour_start``.  An upsert rewrites only the dates it touches:
+date of ``hour_start``.  An upsert
 
-1. the incoming rows are staged once (this cuts the lineage back to Silver,
-   so the rollup is never computed twice, and survives executor loss);
-2. the staged rows are checked against the table's constraints;
-3. for the touched dates, stored rows whose key is not incoming are merged
-   with the incoming rows and written back with dynamic partition
-   overwrite: only those dates' folders are replaced, at job commit, and
-   every other date's files stay untouched.  A run interrupted during the
-   commit is repaired by running the refresh again, which is idempotent.
+1. stages the incoming rows once (this cuts the lineage back to Silver, so the
+   rollup is never computed twice, and survives executor loss);
+2. checks the staged rows against the table's constraints;
+3. merges them with the stored rows of the dates they touch, writes these dates
+   to new folders, and last names the new folders in one small version file.
 
-Nothing is deleted: a stored key is either kept or replaced.
+Nothing is deleted: a stored key is either kept or replaced.  The folders of
+before stay, so the last upsert can be undone.
 """
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructField, StructType
 
 from stratus.operators.upsert import check_keys, upsert
+from stratus.plans.versions import VersionedTable, partitions_of
 from stratus.schemas import GOLD, GOLD_COLUMNS, GOLD_KEY
-from stratus.session import scratch_path, use_utc
+from stratus.session import scratch_path
 
 PARTITION = "hour_date"
 STORED = StructType(GOLD.fields + [StructField(PARTITION, DateType(), True)])
@@ -32,35 +30,24 @@ STORED = StructType(GOLD.fields + [StructField(PARTITION, DateType(), True)])
 
 class GoldTable:
     def __init__(self, spark: SparkSession, path: str):
-        self.spark = use_utc(spark)
-        self.path = path.rstrip("/")
+        self.table = VersionedTable(spark, path, STORED, [PARTITION])
+        self.spark = self.table.spark
 
     def read(self) -> DataFrame:
-        schema = STORED
-        return self.spark.read.schema(schema).parquet(self.path).select(*GOLD_COLUMNS)
+        return self.table.read().select(*GOLD_COLUMNS)
 
-    def _write(self, df: DataFrame, path: str, mode: str) -> None:
-        (
-            df.withColumn(PARTITION, F.to_date("hour_start"))
-            .hint("rebalance", PARTITION)
-            .sortWithinPartitions(PARTITION, *GOLD_KEY)
-            .write.mode(mode)
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(PARTITION)
-            .parquet(path)
-        )
+    def _dated(self, rows: DataFrame) -> DataFrame:
+        return rows.select(*GOLD_COLUMNS, F.to_date("hour_start").alias(PARTITION))
 
     def create(self, rows: DataFrame) -> "GoldTable":
-        """Write ``rows`` as the table's initial content (replacing any)."""
+        """Write ``rows`` as the table's initial content (in place of any)."""
         check_keys(rows, GOLD_KEY, ["records_count"])
-        self._write(rows.select(*GOLD_COLUMNS), self.path, "overwrite")
+        self.table.change(self._dated(rows), sort=GOLD_KEY)
         return self
 
     def create_if_missing(self) -> "GoldTable":
         """Create the table without rows unless it exists."""
-        try:
-            self.read()
-        except AnalysisException:
+        if self.table.version() is None:
             self.create(self.spark.createDataFrame([], GOLD))
         return self
 
@@ -70,12 +57,13 @@ class GoldTable:
         incoming.select(*GOLD_COLUMNS).write.parquet(staged_path)
         staged = self.spark.read.schema(GOLD).parquet(staged_path)
         rows = check_keys(staged, GOLD_KEY, ["records_count"])
-
-        touched = staged.select(F.to_date("hour_start").alias(PARTITION)).distinct()
-        first, last = touched.agg(F.min(PARTITION), F.max(PARTITION)).first()
-        stored = self.spark.read.schema(STORED).parquet(self.path).where(F.col(PARTITION).between(F.lit(first), F.lit(last)))
-        stored_touched = stored.join(touched, PARTITION, "left_semi").select(*GOLD_COLUMNS)
-        # Dynamic overwrite replaces a date's folder only when the job commits,
-        # after every task has read the stored rows it keeps.
-        self._write(upsert(stored_touched, staged, GOLD_KEY), self.path, "overwrite")
+        if rows:
+            base = self.table.version()
+            touched = partitions_of(self._dated(staged), PARTITION)
+            stored = self.table.read(touched, base).select(*GOLD_COLUMNS)
+            self.table.change(self._dated(upsert(stored, staged, GOLD_KEY)), touched, base, sort=GOLD_KEY)
         return {"gold_rows_upserted": rows}
+
+    def undo(self) -> None:
+        """Take back the last upsert: its inserted hours go, and replaced ones have their former values again."""
+        self.table.undo()

@@ -22,9 +22,10 @@ def _gold(spark, day, hour, value):
 def test_gold_upsert_leaves_other_dates_alone(spark):
     path = scratch_path(spark, "gold-layout")
     gold = GoldTable(spark, path).create(_gold(spark, 1, 0, 1.0).union(_gold(spark, 2, 0, 1.0)))
-    before = _files(f"{path}/hour_date=2026-01-01")
+    before = _files(path)
     gold.upsert(_gold(spark, 2, 5, 2.0))
-    assert _files(f"{path}/hour_date=2026-01-01") == before
+    after = _files(path)
+    assert after.items() >= before.items() and all("hour_date=2026-01-02" in p for p in after.keys() - before.keys())
     assert gold.read().count() == 3
 
 
