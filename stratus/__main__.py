@@ -12,29 +12,39 @@
     python -m stratus backfill --locations s3a://lake/weather/locations.parquet \\
         --start 2026-01-05 --end 2026-01-07 --backfilled s3a://lake/silver/backfill
     python -m stratus refresh-gold --silver s3a://lake/silver/stream --gold s3a://lake/gold
+    python -m stratus refresh-gold --silver s3a://lake/silver/stream --gold s3a://lake/gold \\
+        --checkpoint s3a://lake/_checkpoints/gold           # only hours with new Silver files
+    python -m stratus undo-gold --gold s3a://lake/gold
+    python -m stratus follow-gold --gold s3a://lake/gold --trends s3a://lake/trends
+    python -m stratus check-silver --silver s3a://lake/silver/stream
+    python -m stratus publish-gold --gold s3a://lake/gold --jdbc jdbc:postgresql://db/weather \\
+        --table hourly_weather --driver psycopg2 --dsn "host=db dbname=weather"
 """
 
 from __future__ import annotations
 
 import argparse
+import importlib
 import inspect
 import sys
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stratus.operators.quality import enforce
-from stratus.plans import backfill, compaction, current, gold, ingest, monitoring, recordings, reports, silver, streams
+from stratus.operators.quality import enforce, quality_gate, quality_profile
+from stratus.plans import backfill, compaction, current, downloads, gold, ingest, monitoring, quarantine, recordings, reports, silver, streams, trends
 from stratus.plans.gold_store import GoldTable
 from stratus.schemas import BRONZE
 from stratus.session import use_utc
+from stratus.sinks import publish_gold
 from stratus.sources.tables import load_locations
 from stratus.streaming.bronze import bronze_stream_query
+from stratus.streaming.gold import gold_stream_query
 from stratus.streaming.poll import current_poll_stream
 from stratus.streaming.silver import silver_stream_query
 from stratus.streaming.sources import message_stream, table_stream
 
-_MODULES = [gold, silver, reports, ingest, backfill, current, streams, monitoring, recordings, compaction]
+_MODULES = [gold, silver, reports, ingest, backfill, current, streams, monitoring, recordings, compaction, downloads, quarantine, trends]
 
 
 def jobs() -> dict[str, Callable]:
@@ -95,6 +105,21 @@ def main(argv: list[str] | None = None) -> int:
     refresh.add_argument("--backfilled", help="the backfilled part of Silver")
     refresh.add_argument("--gold", required=True)
     refresh.add_argument("--gated", action="store_true", help="fail and leave Gold alone if Silver breaks a quality rule")
+    refresh.add_argument("--checkpoint", help="refresh only the hours that new Silver files touch, remembering here what was read")
+    undo = sub.add_parser("undo-gold", help="take back the last refresh of a lasting Gold table")
+    undo.add_argument("--gold", required=True)
+    follow = sub.add_parser("follow-gold", help="bring stored trends by day, month and year up to Gold")
+    follow.add_argument("--gold", required=True)
+    follow.add_argument("--trends", required=True)
+    check = sub.add_parser("check-silver", help="fail if a lasting Silver breaks a quality rule")
+    check.add_argument("--silver", required=True)
+    check.add_argument("--backfilled", help="the backfilled part of Silver")
+    publish = sub.add_parser("publish-gold", help="load Gold into the serving database")
+    publish.add_argument("--gold", required=True)
+    publish.add_argument("--jdbc", required=True, help="JDBC URL that Spark writes through")
+    publish.add_argument("--table", required=True)
+    publish.add_argument("--driver", required=True, help="Python DB-API module for the closing upsert")
+    publish.add_argument("--dsn", required=True, help="what its connect function takes")
     args = parser.parse_args(argv)
 
     if args.command == "list":
@@ -120,10 +145,29 @@ def main(argv: list[str] | None = None) -> int:
         counts = backfill.backfill_from_api(area, load_locations(spark, args.locations), args.start, args.end)
         backfill.report_load_counts(counts)
         return 0
-    if args.command == "refresh-gold":
+    if args.command == "undo-gold":
+        GoldTable(spark, args.gold).undo()
+        return 0
+    if args.command == "follow-gold":
+        trends.follow_gold(trends.trend_table(spark, args.trends), GoldTable(spark, args.gold))
+        return 0
+    if args.command == "publish-gold":
+        connect = lambda: importlib.import_module(args.driver).connect(args.dsn)
+        publish_gold(GoldTable(spark, args.gold).read(), args.jdbc, args.table, connect)
+        return 0
+    if args.command == "refresh-gold" and args.checkpoint:
+        if args.backfilled or args.gated:
+            parser.error("--checkpoint goes with --silver and --gold only")
+        table = GoldTable(spark, args.gold).create_if_missing()
+        gold_stream_query(spark, args.silver, table, args.checkpoint, {"availableNow": True}).awaitTermination()
+        return 0
+    if args.command in ("refresh-gold", "check-silver"):
         rows = silver.read_silver(spark, args.silver)
         if args.backfilled:
             rows = rows.unionByName(backfill.BackfillArea(spark, args.backfilled).read().drop("source_file"))
+        if args.command == "check-silver":
+            enforce(quality_gate(quality_profile(rows)))
+            return 0
         update = gold.gated_refresh if args.gated else gold.refresh_gold
         update(GoldTable(spark, args.gold).create_if_missing(), rows)
         return 0

@@ -153,3 +153,25 @@ def stream_backfill_overlap(silver: DataFrame) -> DataFrame:
         )
         .filter(F.col("shared_ids") > 0)
     )
+
+
+def stream_archive_difference(silver: DataFrame) -> DataFrame:
+    """Per city and measure, how far streamed values differ from archive values for the same time.
+
+    Values that aren't finite and impossible temperatures are left out.  Several
+    rows of one kind for one time count as their mean.
+    """
+    measures = ["temperature_c", "relative_humidity_pct", "precipitation_mm", "wind_speed_kmh"]
+    infinity = F.lit(float("inf"))
+    finite = lambda c: F.when((F.abs(F.col(c)) < infinity) & ~(out_of_range(F.col(c)) if c == "temperature_c" else F.lit(False)), F.col(c))
+    archived = F.coalesce(is_backfilled(F.col("source_file")), F.lit(False))
+    means = [F.avg(F.when(kind, finite(c))).alias(f"{name}_{c}") for c in measures for name, kind in (("s", ~archived), ("a", archived))]
+    times = _with_city(silver).groupBy("city", "observed_at").agg(*means)
+    values = F.array(*[F.struct(F.lit(c).alias("measure"), F.col(f"s_{c}").alias("streamed"), F.col(f"a_{c}").alias("archived")) for c in measures])
+    pairs = times.select("city", F.inline(values)).where("streamed IS NOT NULL AND archived IS NOT NULL")
+    return pairs.groupBy("city", "measure").agg(
+        F.count("*").alias("pairs"),
+        F.avg("streamed").alias("stream_mean"),
+        F.avg("archived").alias("archive_mean"),
+        F.avg(F.abs(F.col("streamed") - F.col("archived"))).alias("mean_abs_difference"),
+    )

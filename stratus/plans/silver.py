@@ -119,3 +119,8 @@ def silver_dedup_across_writers(spark: SparkSession, root: str) -> DataFrame:
 def stream_backfill_overlap(spark: SparkSession, root: str) -> DataFrame:
     """City-days where streamed and backfilled Silver rows share event ids."""
     return reports.stream_backfill_overlap(read_table(spark, root, "silver_weather"))
+
+
+def stream_archive_difference(spark: SparkSession, root: str) -> DataFrame:
+    """How far streamed observations differ from archive values for the same time, per city and measure."""
+    return reports.stream_archive_difference(read_table(spark, root, "silver_weather"))

@@ -35,3 +35,29 @@ def test_refreshes_update_one_gold_table(spark, data_dir, tmp_path):
     write_silver(rows.limit(1).selectExpr("* EXCEPT (event_id)", "CAST(NULL AS STRING) AS event_id"), silver, mode="append")
     with pytest.raises(QualityGateError):
         main(["refresh-gold", "--silver", silver, "--gold", gold, "--gated"])
+
+
+def test_lasting_tables_from_the_command_line(spark, data_dir, tmp_path, monkeypatch):
+    from stratus import __main__ as cli
+    from stratus.plans.trends import trend_rows, trend_table
+
+    rows = read_table(spark, f"{data_dir}/sf0.001", "silver_weather").drop("source_file")
+    rows = rows.where("city IS NOT NULL AND event_id IS NOT NULL AND coalesce(temperature_c, 0) BETWEEN -100 AND 70")
+    silver, gold, trends, read = (str(tmp_path / name) for name in ("silver", "gold", "trends", "read"))
+    write_silver(rows.where("observed_at < '2026-01-10'"), silver)
+    assert main(["check-silver", "--silver", silver]) == 0
+    refresh = ["refresh-gold", "--silver", silver, "--gold", gold, "--checkpoint", read]
+    assert main(refresh) == 0
+    first = GoldTable(spark, gold).read().count()
+    write_silver(rows.where("observed_at >= '2026-01-10'"), silver, mode="append")
+    assert main(refresh) == 0
+    assert GoldTable(spark, gold).read().count() > first > 0
+    assert main(["undo-gold", "--gold", gold]) == 0
+    assert GoldTable(spark, gold).read().count() == first
+    assert main(["follow-gold", "--gold", gold, "--trends", trends]) == 0
+    assert trend_rows(trend_table(spark, trends)).where("grain = 'day'").selectExpr("sum(hours)").first()[0] == first
+    published = []
+    monkeypatch.setattr(cli, "publish_gold", lambda frame, *rest: published.append((frame.count(), rest[:2], rest[2]())))
+    # The JDBC address is made up; a file in memory stands for the database's own connection.
+    assert main(["publish-gold", "--gold", gold, "--jdbc", "jdbc:x", "--table", "t", "--driver", "sqlite3", "--dsn", ":memory:"]) == 0
+    assert published[0][:2] == (first, ("jdbc:x", "t"))

@@ -16,6 +16,7 @@ CASES = [
     (silver.daily_weather_summary, "daily_summary", False),
     (silver.weather_code_frequency, "weather_code_frequency", False),
     (silver.stream_backfill_overlap, "stream_backfill_overlap", False),
+    (silver.stream_archive_difference, "stream_archive_difference", False),
     (reports.gold_coverage_overall, "coverage_overall", False),
     (reports.gold_coverage_by_city, "coverage_by_city", True),
     (reports.temperature_evolution, "temperature_evolution", True),
