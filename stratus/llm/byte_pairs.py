@@ -85,8 +85,23 @@ def byte_letters() -> dict[str, int]:
     return {chr(b): b for b in prints} | {chr(256 + i): b for i, b in enumerate(others)}
 
 
+@lru_cache(maxsize=2)
+def token_bytes(tokenizer_json: str) -> tuple[np.ndarray, np.ndarray]:
+    """Bytes of all tokens one after another, by id, and where each token begins."""
+    stored = json.loads(tokenizer_json)
+    letters = byte_letters()
+    content = {i: bytes(letters[c] for c in token) for token, i in stored["model"]["vocab"].items()}
+    content |= {token["id"]: token["content"].encode() for token in stored["added_tokens"]}
+    return ragged([content.get(i, b"") for i in range(max(content) + 1)])
+
+
+def decode(ids: np.ndarray, tokenizer_json: str) -> str:
+    """Text of ``ids``; bytes that are no UTF-8 become U+FFFD."""
+    return gather(*token_bytes(tokenizer_json), ids)[0].tobytes().decode("utf-8", "replace")
+
+
 class BytePairs:
-    """Encodes and decodes with the vocabulary of a byte-level tokenizer file.
+    """Encodes with the vocabulary of a byte-level tokenizer file.
 
     ``marks_as_text`` encodes the strings of added tokens in texts as any other
     text; otherwise they become their own ids.
@@ -96,12 +111,9 @@ class BytePairs:
         stored = json.loads(tokenizer_json)
         vocabulary = stored["model"]["vocab"]
         added = {token["content"]: token["id"] for token in stored["added_tokens"]}
-        letters = byte_letters()
-        content = {i: bytes(letters[c] for c in token) for token, i in vocabulary.items()}
-        content |= {i: token.encode() for token, i in added.items()}
-        self.bytes, self.start = ragged([content.get(i, b"") for i in range(max(content) + 1)])
+        self.bytes, self.start = token_bytes(tokenizer_json)
         self.first = np.zeros(256, np.int64)
-        for letter, byte in letters.items():
+        for letter, byte in byte_letters().items():
             self.first[byte] = vocabulary[letter]
         self._span = len(self.start)
         merges = [m if isinstance(m, list) else m.split(" ") for m in stored["model"]["merges"]]
@@ -115,7 +127,7 @@ class BytePairs:
 
     def _forget(self) -> None:
         self._known = {mark: slot for slot, mark in enumerate(self._marks)}
-        self._ids = np.array(list(self._marks.values()), np.int64)
+        self._ids = np.array(list(self._marks.values()), np.int32)
         self._ids_start = np.arange(len(self._marks) + 1, dtype=np.int64)
 
     def merge(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
@@ -161,7 +173,7 @@ class BytePairs:
         ids, ends = self.phrase_ids(new)
         self._known.update(zip(new, range(len(self._known), len(self._known) + len(new))))
         self._ids_start = np.concatenate([self._ids_start, self._ids_start[-1] + ends])
-        self._ids = np.concatenate([self._ids, ids])
+        self._ids = np.concatenate([self._ids, ids.astype(np.int32)])
 
     def _phrases(self, text: str) -> list[str]:
         parts = self._mark.split(text) if self._mark else [text]
@@ -169,7 +181,7 @@ class BytePairs:
 
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all ``texts``, one text after another, and how many each text has."""
-        found, counts = [np.zeros(0, np.int64)], np.zeros(len(texts), np.int64)
+        found, counts = [np.zeros(0, np.int32)], np.zeros(len(texts), np.int64)
         for batch in batches(texts):
             cut = [self._phrases(piece) for _, piece in batch]
             flat = list(chain.from_iterable(cut))
@@ -183,10 +195,6 @@ class BytePairs:
             found.append(ids)
         return np.concatenate(found), counts
 
-    def decode(self, ids: np.ndarray) -> str:
-        """Text of ``ids``; bytes that are no UTF-8 become U+FFFD."""
-        return gather(self.bytes, self.start, ids)[0].tobytes().decode("utf-8", "replace")
-
 
 @lru_cache(maxsize=2)
 def codec(tokenizer_json: str, marks_as_text: bool = False) -> BytePairs:
@@ -201,7 +209,7 @@ def token_ids(text: Column, tokenizer_json: str, marks_as_text: bool = False) ->
     def encode(texts: pa.Array) -> pa.Array:
         ids, counts = codec(tokenizer_json, marks_as_text).encode(texts.to_pylist())
         ends = np.append(0, np.cumsum(counts)).astype(np.int32)
-        return pa.ListArray.from_arrays(pa.array(ends), pa.array(ids.astype(np.int32)))
+        return pa.ListArray.from_arrays(pa.array(ends), pa.array(ids))
 
     # Else the planner would encode once more for every use of the ids.
     return encode.asNondeterministic()(F.coalesce(text, F.lit("")))
@@ -211,12 +219,11 @@ def token_text(ids: Column, tokenizer_json: str) -> Column:
     """Text of an array column of token ids; null for a null array."""
 
     @F.arrow_udf("string")
-    def decode(arrays: pa.Array) -> pa.Array:
-        known = codec(tokenizer_json)
+    def texts(arrays: pa.Array) -> pa.Array:
         flat = arrays.flatten().to_numpy(zero_copy_only=False)
         ends = np.cumsum(np.nan_to_num(arrays.value_lengths().to_numpy(zero_copy_only=False)).astype(np.int64))
         starts = np.append(0, ends[:-1])
         valid = arrays.is_valid().to_pylist()
-        return pa.array([known.decode(flat[a:b]) if ok else None for a, b, ok in zip(starts, ends, valid)], pa.string())
+        return pa.array([decode(flat[a:b], tokenizer_json) if ok else None for a, b, ok in zip(starts, ends, valid)], pa.string())
 
-    return decode(ids)
+    return texts(ids)

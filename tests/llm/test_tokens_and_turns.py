@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from stratus.llm.byte_pairs import BytePairs, byte_letters, token_ids, token_text
+from stratus.llm.byte_pairs import BytePairs, byte_letters, decode, token_ids, token_text
 from stratus.llm.queries import BYTE_TOKENIZER, _piece_model, _tokenizer
 from stratus.llm.token_links import BLOCK, link_tokens, pack, unpack
 from stratus.llm.turn_trie import turn_trie
@@ -37,9 +37,9 @@ def test_byte_pairs_match_the_library(spark, docs):
 
 
 def test_decoding_replaces_broken_characters():
-    codec = BytePairs(_tokenizer(BYTE_TOKENIZER))
-    half = codec.encode(["🙂"])[0][:1]
-    assert codec.decode(half) == "�" and codec.decode(half[:0]) == ""
+    vocabulary = _tokenizer(BYTE_TOKENIZER)
+    half = BytePairs(vocabulary).encode(["🙂"])[0][:1]
+    assert decode(half, vocabulary) == "�" and decode(half[:0], vocabulary) == ""
 
 
 def test_packed_sets_return_their_members():
