@@ -7,7 +7,10 @@ executor never costs more than the stage at hand.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stratus.llm import mixing, quality, simhash
@@ -16,30 +19,49 @@ from stratus.llm.queries import MIX_WEIGHTS, contamination, encode_sequences
 from stratus.sources.tables import read_table
 
 
-def _without(docs: DataFrame, rejected: DataFrame, name: str) -> DataFrame:
-    """``docs`` but for those whose doc_id is ``rejected``; documents without an id stay."""
-    return docs.join(stored(rejected.select("doc_id").distinct(), name), "doc_id", "left_anti").select(docs.columns)
+def _numbered(docs: DataFrame) -> DataFrame:
+    """``docs`` with a ``_row`` of their own each: the number of their file and their place in it.
+
+    A doc_id may be null or repeated, so no stage tells documents apart by it.
+    """
+    try:
+        docs.select("_metadata.row_index")
+    except AnalysisException:  # not read from files
+        docs = stored(docs, "documents")
+    file = F.col("_metadata.file_path")
+    files = docs.select(file.alias("_file")).distinct().withColumn("_number", F.row_number().over(Window.orderBy("_file")))
+    placed = docs.select("*", file.alias("_file"), F.col("_metadata.row_index").alias("_place")).join(files, "_file")
+    return placed.withColumn("_row", F.shiftleft(F.col("_number").cast("long"), 40) + F.col("_place")).drop("_file", "_number", "_place")
+
+
+def _without(docs: DataFrame, name: str, rejected: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """``docs`` but for the rows that ``rejected`` returns the doc_id of, having got row numbers as doc_id."""
+    rows = _numbered(docs)
+    gone = stored(rejected(rows.select(F.col("_row").alias("doc_id"), "text")).select(F.col("doc_id").alias("_row")), name)
+    return rows.join(gone, "_row", "left_anti").select(docs.columns)
 
 
 def good_documents(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Documents that the quality rules keep."""
-    return _without(docs, quality.judge(docs).where(~F.col("kept")), "poor-documents")
+    """Documents that the quality rules keep; each row is judged by its own text, and a null text is rejected."""
+    return _without(docs, "poor-documents", lambda rows: quality.judge(rows).where(~F.col("kept")))
 
 
 def distinct_documents(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """One document of every group of near duplicates, the one with the smallest id."""
-    groups = simhash.near_duplicates(docs, shingle_words=4, max_bits=4)
-    return _without(docs, groups.where("doc_id <> component_id"), "near-duplicates")
+    """One row of every group of near duplicates, exact copies and repeated rows included: the first one stored."""
+    copies = lambda rows: simhash.near_duplicates(rows, shingle_words=4, max_bits=4).where("doc_id <> component_id")
+    return _without(docs, "near-duplicates", copies)
 
 
 def clean_documents(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Documents that hold no passage of the benchmark."""
-    return _without(docs, contamination(spark, docs, root).where("contaminated"), "contaminated-documents")
+    """Documents that hold no passage of the benchmark; a null text holds none."""
+    return _without(docs, "contaminated-documents", lambda rows: contamination(spark, rows, root).where("contaminated"))
 
 
 def mixed_documents(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Documents as often as the mix of their sources takes them."""
-    return mixing.emitted(mixing.mix(docs, MIX_WEIGHTS)).select(docs.columns)
+    """Documents as often as the mix of their sources takes them; other columns pass through, whatever their names."""
+    others = {c: f"_other_{i}" for i, c in enumerate(docs.columns) if c not in ("doc_id", "source", "text")}
+    mixed = mixing.emitted(mixing.mix(docs.withColumnsRenamed(others), MIX_WEIGHTS))
+    return mixed.withColumnsRenamed({new: old for old, new in others.items()}).select(docs.columns)
 
 
 def training_sequences(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
