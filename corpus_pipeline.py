@@ -30,7 +30,9 @@ def _numbered(docs: DataFrame) -> DataFrame:
         docs = stored(docs, "documents")
     file = F.col("_metadata.file_path")
     files = docs.select(file.alias("_file")).distinct().withColumn("_number", F.row_number().over(Window.orderBy("_file")))
-    placed = docs.select("*", file.alias("_file"), F.col("_metadata.row_index").alias("_place")).join(files, "_file")
+    places = docs.select("*", file.alias("_file"), F.col("_metadata.row_index").alias("_place"))
+    # One short row for each file, a millionth of the documents; else all texts would be shuffled.
+    placed = places.join(F.broadcast(files), "_file")
     return placed.withColumn("_row", F.shiftleft(F.col("_number").cast("long"), 40) + F.col("_place")).drop("_file", "_number", "_place")
 
 
