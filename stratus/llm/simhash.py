@@ -7,16 +7,18 @@ change.  Texts are linked when their fingerprints differ in at most
 Finding the links without comparing all pairs: the fingerprint is cut into
 two-bit segments, and a segment is represented by how many of its bits are set.
 The Manhattan distance between two such count vectors never exceeds the number
-of differing bits.  The vector is cut into parts, so few that in one of them
-two linked fingerprints are at most two steps apart.  Every part is a point on
-a grid; each fingerprint is entered at its own point and at all points one step
-away, so such a pair meets at some point.  Pairs that meet are verified on
-their exact bits.
+of differing bits.  The vector is cut into three parts; of two linked
+fingerprints, some two parts together are at most two steps apart.  Every two
+parts are a point on a grid; each fingerprint is entered at its own point and at
+all points one step away, so such a pair meets at some point.  Pairs that meet
+are verified on their exact bits.  Where many fingerprints meet, as in a large
+group of near copies, they are linked through the values a few flips away
+instead of pair by pair.
 """
 
 from __future__ import annotations
 
-from itertools import accumulate
+from itertools import accumulate, combinations
 
 import numpy as np
 import pandas as pd
@@ -25,6 +27,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stratus.llm.components import components
+from stratus.llm.files import stored
 from stratus.session import materialize
 
 _LOWER = bytes(range(65)) + bytes(range(97, 123)) + bytes(range(91, 256))
@@ -59,37 +62,63 @@ def with_fingerprints(docs: DataFrame, shingle_words: int = 4) -> DataFrame:
 def _grid_points(prints: DataFrame, max_bits: int) -> DataFrame:
     """One row for every grid point at which a fingerprint is entered.
 
-    A point packs the set-bit counts (0 to 2) of one part's segments, two bits each.
+    A point packs its parts' number and the set-bit counts (0 to 2) of their segments, two bits each.
     """
-    parts = max(2, max_bits // 3 + 1)
+    parts, chosen = (3, 2) if max_bits < 5 else (max_bits // 3 + 1, 1)
     borders = [64 // 2 * i // parts * 2 for i in range(parts + 1)]
-    own = []
-    for part, (low, high) in enumerate(zip(borders, borders[1:])):
-        odd = sum(1 << i for i in range(0, high - low, 2))
-        own.append(
-            f"struct({part} AS part, {high - low} AS width, (shiftrightunsigned(bits, {low}) & {odd}L)"
-            f" + (shiftrightunsigned(bits, {low + 1}) & {odd}L) AS own)"
-        )
-    steps = "filter(sequence(0, width - 2, 2), i -> (shiftright(own, i) & 3) {})"
-    near = (
-        f"concat(array(own), transform({steps.format('< 2')}, i -> own + shiftleft(1L, i)),"
-        f" transform({steps.format('> 0')}, i -> own - shiftleft(1L, i)))"
-    )
-    return prints.select("rep", "bits", F.expr(f"inline(array({', '.join(own)}))")).select(
-        "rep", "bits", "part", F.explode(F.expr(near)).alias("point")
+    grids = []
+    for number, some in enumerate(combinations(range(parts), chosen)):
+        low_bits = sum(1 << i for part in some for i in range(borders[part], borders[part + 1], 2))
+        segments = [i for i in range(0, 64, 2) if low_bits >> i & 1]
+        other = "shiftrightunsigned(bits, 1)"
+        counts = f"((bits ^ {other}) & {low_bits}L | shiftleft(bits & {other} & {low_bits}L, 1))"
+        grids.append(f"struct({number}L AS grid, {counts} AS own, array({', '.join(map(str, segments))}) AS segments)")
+    # One step up or down between the counts 0, 1 and 2 changes their bits by 1 or by 3.
+    steps = "transform(filter(segments, i -> shiftrightunsigned(own, i) & 3 <> {}), i -> own ^ shiftleft({}L, i))"
+    near = f"concat(array(own), {steps.format(2, 1)}, {steps.format(0, 3)})"
+    return prints.select("rep", "bits", F.expr(f"inline(array({', '.join(grids)}))")).select(
+        "rep", "bits", "grid", F.explode(F.expr(near)).alias("point")
     )
 
 
-def links(prints: DataFrame, max_bits: int = 4) -> DataFrame:
-    """Pairs (a, b) of ``rep`` whose ``bits`` differ in 1 to ``max_bits`` bits.
+def _links_in_crowds(prints: DataFrame, max_bits: int) -> DataFrame:
+    """Links that hold together all ``prints`` within ``max_bits`` bits of each other, in proportion to their number.
 
-    ``prints`` has every fingerprint once.
+    Each fingerprint is entered under every value up to half of ``max_bits``
+    flips away, so linked ones share a value, and those that share one are
+    linked.  Only so many different fingerprints lie that close to a value.
+    """
+    flip = (
+        "concat(array(struct(value, 64 AS last, flips)), transform(filter(sequence(0, 63), i -> i > last),"
+        " i -> struct(value ^ shiftleft(1L, i) AS value, i AS last, flips + 1 AS flips)))"
+    )
+    entered = prints.select("rep", F.expr("bits AS value"), F.lit(-1).alias("last"), F.lit(0).alias("flips"))
+    for _ in range((max_bits + 1) // 2):
+        entered = entered.select("rep", F.explode(F.expr(flip)).alias("to")).select("rep", "to.*")
+    # For an odd number of bits, two that both took the longer way are too far apart, but not from the others.
+    near = F.min(F.when(F.col("flips") <= max_bits // 2, F.col("rep")))
+    sharing = entered.groupBy("value").agg(near.alias("a"), F.collect_list("rep").alias("b")).where("a IS NOT NULL AND size(b) > 1")
+    return sharing.select("a", F.explode("b").alias("b")).where("a <> b").distinct()
+
+
+def links(prints: DataFrame, max_bits: int = 4, crowd: int = 8) -> DataFrame:
+    """Pairs (a, b) of ``rep`` whose ``bits`` differ in 1 to ``max_bits`` bits, enough of them to connect all such pairs.
+
+    ``prints`` has every fingerprint once.  All pairs that meet at a grid point
+    are compared unless more than ``crowd`` fingerprints are entered there.
+    Those are linked by ``_links_in_crowds``, as their pairs would grow with
+    the square of their number.
     """
     points = _grid_points(prints, max_bits)
-    left, right = points.alias("l"), points.alias("r")
+    shared = stored(points.groupBy("grid", "point").count().where("count > 1"), "shared-grid-points")
+    entered = stored(points.join(shared, ["grid", "point"]), "grid-entries")
+    few = entered.where(F.col("count") <= crowd)
+    left, right = few.alias("l"), few.alias("r")
     close = F.expr(f"l.bits < r.bits AND bit_count(l.bits ^ r.bits) <= {max_bits}")
-    met = (F.col("l.part") == F.col("r.part")) & (F.col("l.point") == F.col("r.point"))
-    return left.join(right, met & close).select(F.col("l.rep").alias("a"), F.col("r.rep").alias("b"))
+    met = (F.col("l.grid") == F.col("r.grid")) & (F.col("l.point") == F.col("r.point"))
+    pairs = left.join(right, met & close).select(F.col("l.rep").alias("a"), F.col("r.rep").alias("b"))
+    crowded = entered.where(F.col("count") > crowd).select("rep", "bits").distinct()
+    return pairs.unionAll(_links_in_crowds(crowded, max_bits))
 
 
 def near_duplicates(docs: DataFrame, shingle_words: int = 4, max_bits: int = 4) -> DataFrame:

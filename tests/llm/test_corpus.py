@@ -56,6 +56,20 @@ def test_links_lose_no_pair(spark):
     assert found == {(i, j) for i in range(len(values)) for j in range(i + 1, len(values)) if near(i, j)}
 
 
+@pytest.mark.parametrize("bits, crowd", [(4, 60), (5, 6)])
+def test_crowds_of_fingerprints_stay_connected(spark, bits, crowd):
+    random = np.random.default_rng(5)
+    flipped = lambda value, n: value ^ sum(1 << int(b) for b in random.choice(64, n, replace=False))
+    centres = [int(random.integers(2**62)) for _ in range(3)]
+    values = sorted({flipped(c, int(random.integers(1, 5))) for c in centres for _ in range(crowd)} | {flipped(centres[0], 7) for _ in range(crowd)})
+    prints = spark.createDataFrame([(i, v - 2**64 if v >= 2**63 else v) for i, v in enumerate(values)], "rep long, bits long")
+    near = {(i, j) for i, v in enumerate(values) for j in range(i) if (v ^ values[j]).bit_count() <= bits}
+    expected = components(spark.createDataFrame(list(near), "a long, b long")).collect()
+    found = simhash.links(prints, bits, crowd=3)
+    assert {(max(r.a, r.b), min(r.a, r.b)) for r in found.collect()} <= near
+    assert sorted(components(found).collect()) == sorted(expected)
+
+
 def test_token_files_return_every_id(spark, docs):
     folder = scratch_path(spark, "test")
     files = token_files.write_sequences(docs, folder, _tokenizer(), end_id=1, length=16)
