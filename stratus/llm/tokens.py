@@ -6,6 +6,7 @@ import os
 from functools import lru_cache
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 
 from stratus.llm.words import byte_table, chunks, hash_words, split_words
@@ -39,7 +40,7 @@ class TextEncoder:
         self._forget()
 
     def _ids(self, texts: list[str]) -> list[list[int]]:
-        return [e.ids for e in self._tokenizer.encode_batch(texts, add_special_tokens=False)]
+        return [e.ids for e in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
     def _forget(self) -> None:
         self._slot: dict[int, int] = {}
@@ -69,15 +70,19 @@ class TextEncoder:
         if len(self._slot) > _REMEMBERED:
             self._forget()
         words = split_words(texts, _WHITE)
-        hashes, example, which = np.unique(hash_words(words), return_index=True, return_inverse=True)
+        which, hashes = pd.factorize(hash_words(words))
         known = hashes.tolist()
-        new = [i for i, h in enumerate(known) if h not in self._slot]
-        if new:
+        slots = np.array([self._slot.get(h, -1) for h in known], np.int64)
+        new = np.flatnonzero(slots < 0)
+        if len(new):
+            example = np.zeros(len(known), np.int64)
+            example[which] = np.arange(len(which))
             at = example[new]
             raw = words.data.tobytes()
             found = [raw[s:e].decode("utf-8", "replace") for s, e in zip(words.start[at].tolist(), words.end[at].tolist())]
-            self._learn([known[i] for i in new], found)
-        slot = np.array([self._slot[h] for h in known], np.int64)[which]
+            slots[new] = np.arange(len(self._slot), len(self._slot) + len(new))
+            self._learn([known[i] for i in new.tolist()], found)
+        slot = slots[which]
         start, size = self._start[slot], self._start[slot + 1] - self._start[slot]
         total = np.concatenate([[0], np.cumsum(size)])
         ids = self._flat[np.repeat(start - total[:-1], size) + np.arange(total[-1])]
