@@ -11,9 +11,8 @@ different articles.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from html.parser import HTMLParser
-from itertools import islice
 
 import pyarrow as pa
 import xxhash
@@ -25,23 +24,35 @@ from stratus.llm.files import stored
 _VOID = set("area base br col embed hr img input link meta source track wbr".split())
 _INLINE = set("a abbr b bdi bdo big br cite code del dfn em font i img ins kbd mark q s samp small span strike strong sub sup time tt u var wbr".split())
 _LEFT_OUT = set("aside button dialog footer form head iframe menu nav noscript script select style svg template textarea".split())
-#: Parts of a class, id or role that name something other than the main text.
+#: Words in a class, id or role that name something other than the main text.
 _NAMES = set(
     "ad ads advert advertisement alert banner breadcrumb breadcrumbs comment comments complementary contentinfo cookie cookies"
     " disqus footer menu modal nav navbar navigation newsletter notice popup promo promotion related search share sharing sidebar"
     " social sponsored subscribe widget".split()
 )
+#: Words that only say what shape or place such a thing has.
+_SHAPES = set(
+    "area bar block bottom box buttons container content form inner item items left links list main outer page panel post posts right section"
+    " signup site slot text thread top unit wrap wrapper".split()
+)
 _ENDS_P = {"p", "li", "dt", "dd", "tr", "td", "th", "option"}
-_BLOCKS = "page_id long, url string, blocks array<struct<text:string,within:array<long>>>, subtrees array<long>, opening long, inside array<struct<subtree:long,opening:long>>"
+_BLOCKS = "page_id long, url string, blocks array<struct<text:string,within:array<long>>>, subtrees array<long>, article long, inside array<struct<subtree:long,article:long>>"
 
 
 def _hash(text: str) -> int:
     return xxhash.xxh64_intdigest(text.encode("utf-8", "replace")) - 2**63
 
 
-def _opening(texts: Iterable[str]) -> int:
-    """Tells articles apart by how their first blocks begin; copies agree in it."""
-    return _hash("\n".join(text[:40] for text in islice(texts, 3)))
+def _sample(text: str) -> int:
+    """The least hash of any four words in a row: texts agree in it about as often as they agree in such words."""
+    words = text.split()
+    return min(_hash(" ".join(words[i : i + 4])) for i in range(max(1, len(words) - 3)))
+
+
+def _named_otherwise(names: str) -> bool:
+    """Whether a class, id or role says that this is no main text: 'site-footer' does, 'ad-free' does not."""
+    parts = (set(re.split(r"[_-]+", name)) - {""} for name in names.lower().split())
+    return any(name & _NAMES and name <= _NAMES | _SHAPES for name in parts)
 
 
 class _Page(HTMLParser):
@@ -85,9 +96,9 @@ class _Page(HTMLParser):
             self._text.append(" ")
         if tag in _VOID:
             return
-        named = {part for key, value in attrs if key in ("class", "id", "role") for part in re.split(r"[\s_-]+", (value or "").lower())}
+        named = tag not in ("html", "body") and any(_named_otherwise(value or "") for key, value in attrs if key in ("class", "id", "role"))
         _, _, out, main, _ = self._open[-1]
-        out = out or tag in _LEFT_OUT or (tag == "header" and not main) or bool(named & _NAMES and tag not in ("html", "body")) or any(k == "hidden" for k, _ in attrs)
+        out = out or tag in _LEFT_OUT or (tag == "header" and not main) or named or any(k == "hidden" for k, _ in attrs)
         self._count += 1
         self._open.append((tag, self._count, out, main or (tag in ("article", "main") and not out), []))
 
@@ -114,24 +125,28 @@ class _Page(HTMLParser):
 
 
 def parse_page(html: str | None) -> tuple[list[dict], list[int], int | None, list[dict]]:
-    """Blocks of text in page order, hashes of all subtrees outside the article, its opening, and the subtrees inside.
+    """Blocks of text in page order, hashes of all subtrees outside the article, a sample of it, and the subtrees inside.
 
-    Each subtree inside comes with the opening of the article without it.
+    Each subtree inside comes with a sample of the article without it.  Copies
+    of an article, changed in a few words, mostly have the same sample.
     """
     page = _Page()
     page.feed(html or "")
     page.finish()
     has_main = any(main for _, main, _ in page.blocks)
     blocks = [(text, [n for n in within if not has_main or n in page.inside]) for text, main, within in page.blocks if main or not has_main]
-    inside = {
-        page.hashes[n]: _opening(text for text, within in blocks if n not in within)
-        for n in dict.fromkeys(n for _, within in blocks for n in within) if has_main
-    }
+    article, inside = None, []
+    if has_main:
+        samples = sorted((_sample(text), at) for at, (text, _) in enumerate(blocks))
+        article = samples[0][0]
+        for n in dict.fromkeys(n for _, within in blocks for n in within):
+            rest = next((sample for sample, at in samples if n not in blocks[at][1]), 0)
+            inside.append({"subtree": page.hashes[n], "article": rest})
     return (
         [{"text": text, "within": [page.hashes[n] for n in within]} for text, within in blocks],
         sorted({own for n, own in page.hashes.items() if n not in page.inside}),
-        _opening(text for text, _ in blocks) if has_main else None,
-        [{"subtree": subtree, "opening": opening} for subtree, opening in inside.items()],
+        article,
+        inside,
     )
 
 
@@ -150,15 +165,15 @@ def extract_text(pages: DataFrame, least_pages: int = 5, least_share: float = 0.
 
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         kind = pa.list_(pa.struct([("text", pa.string()), ("within", pa.list_(pa.int64()))]))
-        pair = pa.list_(pa.struct([("subtree", pa.int64()), ("opening", pa.int64())]))
+        pair = pa.list_(pa.struct([("subtree", pa.int64()), ("article", pa.int64())]))
         for batch in batches:
             for at in range(0, batch.num_rows, 200):
                 rows = batch.slice(at, 200)
-                blocks, subtrees, opening, inside = zip(*map(parse_page, rows.column(2).to_pylist()))
+                blocks, subtrees, article, inside = zip(*map(parse_page, rows.column(2).to_pylist()))
                 yield pa.record_batch(
                     [rows.column(0), rows.column(1), pa.array(blocks, kind), pa.array(subtrees, pa.list_(pa.int64())),
-                     pa.array(opening, pa.int64()), pa.array(inside, pair)],
-                    names=["page_id", "url", "blocks", "subtrees", "opening", "inside"],
+                     pa.array(article, pa.int64()), pa.array(inside, pair)],
+                    names=["page_id", "url", "blocks", "subtrees", "article", "inside"],
                 )
 
     parsed = stored(pages.select("page_id", "url", "html").mapInArrow(parse, _BLOCKS), "parsed-pages")
@@ -173,7 +188,7 @@ def extract_text(pages: DataFrame, least_pages: int = 5, least_share: float = 0.
         return often.join(placed.groupBy("site").agg(sizes.alias("size")), "site").where(F.col("n") >= least_share * F.col("size")).select("site", "subtree")
 
     outside = recurring(placed.select("site", F.explode("subtrees").alias("subtree")), F.count("*"), F.count("*"))
-    different = F.count_distinct("opening")
+    different = F.count_distinct("article")
     inside = recurring(placed.select("site", F.inline("inside")), different, different)
     standing = placed.select("page_id", "site", F.explode(F.array_distinct(F.flatten("blocks.within"))).alias("subtree"))
     deleted = stored(

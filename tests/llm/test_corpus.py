@@ -111,6 +111,25 @@ def test_mix_reaches_targets(spark):
     assert sorted(mixed.collect()) == sorted(mixed.collect())
 
 
+def test_mix_with_documents_as_large_as_their_source(spark):
+    sizes = {"a": [900, *[5] * 20], "b": [400, 300, *[1] * 50], "c": [70], "d": [0, 0], "e": [10] * 100, "f": [500, 450, 30, 0]}
+    rows = [(i, s, "w " * n) for i, (s, n) in enumerate((s, n) for s, all_sizes in sizes.items() for n in all_sizes)]
+    mixed = mixing.mix(spark.createDataFrame(rows, "doc_id long, source string, text string"), [5.0, 2.0, 1.0])
+    taken = {r.source: r for r in mixed.groupBy("source").agg(F.sum(F.col("n_copies") * F.col("size")).alias("taken"), F.first("target").alias("target"), F.max("n_copies").alias("most")).collect()}
+    # Targets by raising the level of words per weight until all words are shared.
+    weight, words = dict(zip("abcdef", [5, 2, 1, 5, 2, 1])), {s: sum(n) for s, n in sizes.items()}
+    low, high = 0.0, float(sum(words.values()))
+    for _ in range(100):
+        level = (low + high) / 2
+        low, high = (level, high) if sum(min(3 * words[s], level * weight[s]) for s in words) < sum(words.values()) else (low, level)
+    for source, row in taken.items():
+        assert row.target == pytest.approx(min(3 * words[source], level * weight[source]))
+        reached = {0}
+        for n in sizes[source]:
+            reached = {r + n * k for r in reached for k in range(4)}
+        assert abs(row.taken - row.target) <= min(abs(r - row.target) for r in reached) + 10 and row.most <= 3
+
+
 def test_benchmark_passages_exact_and_near(spark):
     passage = "one two three four five six seven eight nine ten eleven"
     rows = [(0, f"so {passage.upper()} it is"), (1, passage.replace("six", "")), (2, None), (3, "short item"), (4, passage.replace("five six", "six five"))]
@@ -201,6 +220,21 @@ def test_page_text_drops_template_inside_articles(spark):
     assert found[103] == "Story 1\nNews 1\nAs they said\nWrite to us\nCall us"
 
 
+def test_page_text_tells_articles_apart_below_a_masthead(spark):
+    page = "<body><article><p>The Daily News of all the town</p><p>By our own reporter in the town</p><p>Read in two minutes</p><p>{0}</p><div><p>Write to us</p></div></article></body>"
+    story = lambda i: " ".join(f"word{i * j % 97}" for j in range(1, 40))
+    rows = [(i, f"https://a.example/{i}", page.format(story(i))) for i in range(40)]
+    found = {r.page_id: r.text for r in page_text.extract_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert found[7] == story(7)
+
+
+def test_page_text_keeps_names_that_mean_something_else():
+    kept = ['class="content ad-free"', 'id="search-and-rescue"', 'class="share-capital"', 'class="related-work"']
+    dropped = ['class="site-footer"', 'class="x comment-list"', 'id="ad"', 'role="navigation"']
+    text = lambda name: [b["text"] for b in page_text.parse_page(f"<div {name}><p>Text</p></div>")[0]]
+    assert [text(n) for n in kept] == [["Text"]] * 4 and [text(n) for n in dropped] == [[]] * 4
+
+
 def test_page_text_drops_template_of_a_section(spark):
     page = "<body><div>{1}</div><div><p>Text {0}</p></div></body>"
     rows = [(i, f"https://a.example/{'sport/' if i < 10 else ''}{i}", page.format(i, "Teams" if i < 10 else f"Note {i}")) for i in range(200)]
