@@ -23,8 +23,8 @@ from stratus.llm.files import stored
 
 #: Expected copies are summed as whole numbers of this fraction, so that no order of adding changes them.
 _UNIT = 1 << 24
-#: Documents of one source and size are dealt to one more block for each so many words of the source.
-_BLOCK_WORDS = 20_000_000
+#: Documents of one source and size are dealt to so many blocks, and one more for each so many words of the source.
+_BLOCKS_A_SIZE, _BLOCK_WORDS = 16, 20_000_000
 #: Block of the documents that are placed one by one.
 _LARGE = 1 << 20
 
@@ -90,7 +90,7 @@ def copies(docs: DataFrame, targets: DataFrame, most: int = 3, seed: int = 0) ->
     large = (F.col("size") > 0) & (50 * F.col("size") >= F.greatest("target", F.col("source_size") / 20))
     docs = docs.drop("source_size", "target", "n_copies").withColumns({"_source": source, "_chance": chance}).join(rates, "_source").withColumns({
         "_class": F.when(large, _LARGE).otherwise(F.floor(F.log2(F.col("size") + 1) * 8)),
-        "_slice": F.when(large, 0).otherwise(F.pmod("_chance", 1 + F.floor(F.col("source_size") / _BLOCK_WORDS))),
+        "_slice": F.when(large, 0).otherwise(F.pmod("_chance", _BLOCKS_A_SIZE + F.floor(F.col("source_size") / _BLOCK_WORDS))),
     })
     block = ["_source", "_class", "_slice"]
     blocks = docs.groupBy(*block, "source_size", "target").agg(
