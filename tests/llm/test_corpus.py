@@ -70,6 +70,30 @@ def test_crowds_of_fingerprints_stay_connected(spark, bits, crowd):
     assert sorted(components(found).collect()) == sorted(expected)
 
 
+def test_unrelated_fingerprints_are_no_crowd(spark, monkeypatch):
+    # Made-up fingerprints with one set bit in every segment: all meet at one grid point, but just the last two are close.
+    random = np.random.default_rng(5)
+    bits = [int(sum(1 << (2 * i + int(b)) for i, b in enumerate(random.integers(0, 2, 32)))) for _ in range(60)]
+    bits.append(bits[-1] ^ 0b1111)
+    prints = spark.createDataFrame([(i, b - (b >> 63 << 64)) for i, b in enumerate(bits)], "rep long, bits long")
+    crowds = []
+    link = simhash._links_in_crowds
+    monkeypatch.setattr(simhash, "_links_in_crowds", lambda some, most: crowds.append(some.count()) or link(some, most))
+    assert {tuple(sorted(r)) for r in simhash.links(prints).collect()} == {(59, 60)}
+    assert crowds == [0]
+
+
+def test_a_small_crowd_is_linked_through_its_least_fingerprint(spark, monkeypatch):
+    # Made-up fingerprints, each two flips away from the least one: 20 near copies need few links and no flipped values.
+    values = [0] + [0b11 << 3 * i for i in range(20)]
+    prints = spark.createDataFrame(list(enumerate(values)), "rep long, bits long")
+    crowds = []
+    link = simhash._links_in_crowds
+    monkeypatch.setattr(simhash, "_links_in_crowds", lambda some, most: crowds.append(some.count()) or link(some, most))
+    assert {r.root for r in components(simhash.links(prints)).collect()} == {0}
+    assert crowds == [0]
+
+
 def test_token_files_return_every_id(spark, docs):
     folder = scratch_path(spark, "test")
     files = token_files.write_sequences(docs, folder, _tokenizer(), end_id=1, length=16)
