@@ -144,3 +144,12 @@ def test_candidates_count_each_record_once(spark):
     bronze = _bronze(spark, [_event(), _event(observed="2026-02-01T12:15")])
     twice = bronze.unionByName(bronze)
     assert observation_candidates(twice).count() == 2
+
+
+def test_fields_are_read_once_per_row(spark):
+    """Filters and ids that use the fields don't copy the reading of the JSON."""
+    parsed = observation_candidates(_bronze(spark, [_event()]), keep_time_text=True)
+    checked = parsed.withColumn("own_id", F.col("event_id") == event_id(F.col("city"), F.col("observed_at_text")))
+    plan = parsed._jdf.queryExecution().optimizedPlan().toString(), checked._jdf.queryExecution().optimizedPlan().toString()
+    assert plan[0].count("try_variant_get") == plan[1].count("try_variant_get")
+    assert checked.first().own_id
