@@ -10,7 +10,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from stratus.llm import decontamination, elias_fano, line_dedup, mixing, ngram_model, page_text, personal_data, quality, simhash, token_counts, token_files
+from stratus.llm import decontamination, elias_fano, files, line_dedup, mixing, ngram_model, page_text, personal_data, quality, simhash, token_counts, token_files
 from stratus.llm.components import components
 from stratus.llm.queries import TOKENIZER, _tokenizer
 from stratus.llm.tokens import TextEncoder
@@ -290,3 +290,8 @@ def test_scores_are_smoothed_pair_probabilities(spark, docs):
         expected = sum(math.log10((pairs[p, w] + 200 * chance(w)) / (single[p] + 200)) for p, w in zip([None, *t], t))
         assert found[i].score == pytest.approx(expected, abs=0.0002 * len(t))
         assert found[i].base_score == pytest.approx(sum(math.log10(chance(w)) for w in t))
+
+
+def test_stored_texts_are_compressed_well(spark):
+    names = files.stored(spark.range(3), "numbers").inputFiles()
+    assert names and all(name.endswith(".zstd.parquet") for name in names)
