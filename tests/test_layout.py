@@ -4,9 +4,11 @@ import datetime as dt
 import glob
 import os
 
+from pyspark.sql import functions as F
+
 from stratus.plans.backfill import BackfillArea, run_backfill
 from stratus.plans.gold_store import GoldTable
-from stratus.schemas import ARCHIVE_RESPONSE, GOLD, LOCATION
+from stratus.schemas import ARCHIVE_RESPONSE, GOLD, LOCATION, SILVER_STORED
 from stratus.session import scratch_path
 
 
@@ -45,3 +47,26 @@ def test_backfill_leaves_other_city_days_alone(spark):
     run_backfill(area, spark.createDataFrame([answer("a", 2, range(3))], ARCHIVE_RESPONSE), locations)
     assert _files(f"{path}/observation_date=2026-01-01/backfill_city=b") == b_files
     assert area.read().filter("city = 'a'").count() == 3
+
+
+def test_city_days_are_single_files_whatever_wrote_them_before(spark):
+    def row(city, hour, value):
+        t = dt.datetime(2026, 1, 1, hour)
+        name = f"observation_date=2026-01-01/backfill-{city}.parquet"
+        return (f"{city}{hour}", city, None, 0.0, 0.0, t, t, value, *([None] * 9), t.date(), name)
+
+    cities = ["a", "São Paulo/50%", ""]
+    old = spark.createDataFrame([row(c, h, 1.0) for c in cities for h in (0, 1)], SILVER_STORED)
+    path = scratch_path(spark, "area-files")
+    old.withColumn("backfill_city", F.col("city")).coalesce(1).write.partitionBy("observation_date", "backfill_city").parquet(path)
+    area = BackfillArea(spark, path)
+    assert sorted(area.read().collect()) == sorted(old.collect())
+    new = spark.createDataFrame([row(c, 5, 2.0) for c in cities], SILVER_STORED)
+    for _ in range(2):
+        area.write(new)
+        assert sorted(area.read().collect()) == sorted(new.collect())
+    clean = BackfillArea(spark, scratch_path(spark, "area-files"))
+    clean.write(new)
+    # Nothing beside the one file: a checksum file for each would cost more than the rows.
+    assert [files for _, folders, files in os.walk(clean.path.removeprefix("file:")) if not folders] == [["rows.parquet"]] * 3
+    assert sorted(spark.read.schema(SILVER_STORED).parquet(clean.path).select(*new.columns).collect()) == sorted(new.collect())
